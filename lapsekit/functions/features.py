@@ -11,29 +11,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _d(name: str) -> Column:
-    return F.col(name).cast("double")
+def _by_name(name: str) -> Column:
+    return F.col(name)
 
 
-def trans_change_ratio() -> Column:
-    return F.try_divide(_d("Total_Trans_Ct"), _d("Total_Ct_Chng_Q4_Q1") + F.lit(1.0))
+def trans_change_ratio(c=_by_name) -> Column:
+    return F.try_divide(c("Total_Trans_Ct").cast("double"), c("Total_Ct_Chng_Q4_Q1").cast("double") + F.lit(1.0))
 
 
-def inactivity_score() -> Column:
-    return _d("Months_Inactive_12_mon") * _d("Avg_Utilization_Ratio")
+def inactivity_score(c=_by_name) -> Column:
+    return c("Months_Inactive_12_mon").cast("double") * c("Avg_Utilization_Ratio").cast("double")
 
 
-def engagement_score() -> Column:
+def engagement_score(c=_by_name) -> Column:
     return (
-        F.lit(0.4) * _d("Total_Trans_Amt")
-        + F.lit(0.4) * _d("Total_Trans_Ct")
-        - F.lit(0.2) * _d("Months_Inactive_12_mon")
+        F.lit(0.4) * c("Total_Trans_Amt").cast("double")
+        + F.lit(0.4) * c("Total_Trans_Ct").cast("double")
+        - F.lit(0.2) * c("Months_Inactive_12_mon").cast("double")
     )
 
 
-def utilization_risk_level(util: str = "Avg_Utilization_Ratio") -> Column:
+def utilization_risk_level(c=_by_name) -> Column:
     """0 for [0, 0.3], 1 for (0.3, 0.6], 2 for (0.6, 1]; NULL counts as 0; outside [0, 1] is NULL."""
-    u = F.coalesce(F.nanvl(_d(util), F.lit(None).cast("double")), F.lit(0.0))
+    u = F.coalesce(F.nanvl(c("Avg_Utilization_Ratio").cast("double"), F.lit(None).cast("double")), F.lit(0.0))
     return (
         F.when((u < 0.0) | (u > 1.0), F.lit(None))
         .when(u <= 0.3, F.lit(0))
@@ -43,16 +43,16 @@ def utilization_risk_level(util: str = "Avg_Utilization_Ratio") -> Column:
     )
 
 
-def activity_index() -> Column:
-    return F.log1p(_d("Total_Trans_Amt") * _d("Total_Trans_Ct"))
+def activity_index(c=_by_name) -> Column:
+    return F.log1p(c("Total_Trans_Amt").cast("double") * c("Total_Trans_Ct").cast("double"))
 
 
-def avg_transaction_amount() -> Column:
-    return F.log1p(F.try_divide(_d("Total_Trans_Amt"), _d("Total_Trans_Ct") + F.lit(1.0)))
+def avg_transaction_amount(c=_by_name) -> Column:
+    return F.log1p(F.try_divide(c("Total_Trans_Amt").cast("double"), c("Total_Trans_Ct").cast("double") + F.lit(1.0)))
 
 
-def risk_score() -> Column:
-    return F.lit(0.4) * _d("Avg_Utilization_Ratio") + F.lit(0.6) * F.log1p(_d("Total_Revolving_Bal"))
+def risk_score(c=_by_name) -> Column:
+    return F.lit(0.4) * c("Avg_Utilization_Ratio").cast("double") + F.lit(0.6) * F.log1p(c("Total_Revolving_Bal").cast("double"))
 
 
 TRAINING_FEATURES = {
@@ -70,9 +70,10 @@ ADVICE_FEATURES = {
 }
 
 
-def training_feature_columns() -> dict[str, Column]:
-    return {name: make() for name, make in TRAINING_FEATURES.items()}
+def training_feature_columns(c=_by_name) -> dict[str, Column]:
+    """The four training features; ``c`` maps an input name to the column to use."""
+    return {name: make(c) for name, make in TRAINING_FEATURES.items()}
 
 
-def advice_feature_columns() -> dict[str, Column]:
-    return {name: make() for name, make in ADVICE_FEATURES.items()}
+def advice_feature_columns(c=_by_name) -> dict[str, Column]:
+    return {name: make(c) for name, make in ADVICE_FEATURES.items()}

@@ -16,6 +16,7 @@ partitioning, as long as the order columns are unique within a group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from lapsekit.operators.small import collect_bounded, small_table
 
 DEFAULT_BUCKETS = 128
+ROWS_PER_BUCKET = 2_000_000
 _ACCURACY = 20000
 MAX_GROUPS = 4096
 
@@ -50,12 +52,15 @@ def running_sums(
     descending: bool = False,
     buckets: int = DEFAULT_BUCKETS,
     prefix: str = "cum_",
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Add inclusive running sums of ``sum_cols`` along ``order_cols`` within ``partition_cols``.
 
     ``order_cols`` must be non-null and unique within a partition group; the
     first one must be numeric (it drives the bucketing).  ``descending``
-    orders every order column from largest to smallest.
+    orders every order column from largest to smallest.  A group is cut into
+    about ``count / rows_per_bucket`` ranges (at most ``buckets``), so small
+    groups cost one window and large ones never sit in a single task.
     """
     order_cols = list(order_cols)
     sum_cols = list(sum_cols)
@@ -67,31 +72,57 @@ def running_sums(
     probs = [i / buckets for i in range(1, buckets)]
     work = df.withColumn("_lead", lead)
 
-    bounds_df = (work.groupBy(*part) if part else work.groupBy()).agg(
-        F.percentile_approx("_lead", probs, _ACCURACY).cast("array<double>").alias("_bounds")
-    )
+    grouped = work.groupBy(*part) if part else work.groupBy()
+    stats = collect_bounded(
+        grouped.agg(F.count(F.lit(1)).alias("_n"),
+                    F.percentile_approx("_lead", probs, _ACCURACY).cast("array<double>").alias("_q")),
+        MAX_GROUPS, "order groups")
+    plan = []
+    for r in stats:
+        k = max(1, min(buckets, math.ceil(r["_n"] / rows_per_bucket)))
+        q = r["_q"] or []
+        step = buckets / k
+        cuts = [float(q[int(round(i * step)) - 1]) for i in range(1, k)] if k > 1 else []
+        plan.append(([r[c] for c in part], cuts))
+
+    if all(not cuts for _, cuts in plan):
+        work = work.withColumn("_bucket", F.lit(0))
+        order = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
+        within = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return work.select(*[F.col(c) for c in df.columns],
+                           *[F.sum(c).over(within).alias(prefix + c) for c in sum_cols])
+
     if part:
-        bounds = small_table(bounds_df, MAX_GROUPS, "order groups")
-        work = _null_safe_join(work, bounds, part)
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name in part)
+        cuts_df = spark.createDataFrame([(*keys, cuts) for keys, cuts in plan], f"{schema}, _bounds array<double>")
+        work = _null_safe_join(work, cuts_df, part)
         bound_col = F.coalesce(F.col("_bounds"), F.array().cast("array<double>"))
     else:
-        row = collect_bounded(bounds_df, 1, "order bounds")
-        values = (row[0]["_bounds"] or []) if row else []
-        bound_col = F.array(*[F.lit(float(v)) for v in values]).cast("array<double>")
+        bound_col = F.array(*[F.lit(v) for v in plan[0][1]]).cast("array<double>") if plan else F.array().cast(
+            "array<double>")
     work = work.withColumn("_bucket", F.size(F.filter(bound_col, lambda b: b < F.col("_lead"))))
     if part:
         work = work.drop("_bounds")
 
-    totals = work.groupBy(*part, "_bucket").agg(*[F.sum(c).alias(c) for c in sum_cols])
-    totals = small_table(totals, MAX_GROUPS * buckets, "bucket totals")
-    before = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *part,
-        "_bucket",
-        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias("_off_" + c) for c in sum_cols],
-    )
-    offsets = small_table(offsets, MAX_GROUPS * buckets, "bucket offsets")
-    work = _null_safe_join(work, offsets, part + ["_bucket"])
+    totals = collect_bounded(
+        work.groupBy(*part, "_bucket").agg(*[F.sum(c).alias(c) for c in sum_cols]),
+        MAX_GROUPS * buckets, "bucket totals")
+    running: dict[tuple, list] = {}
+    offsets = []
+    for r in sorted(totals, key=lambda r: ([repr(r[c]) for c in part], r["_bucket"])):
+        g = tuple(r[c] for c in part)
+        acc = running.setdefault(g, [0] * len(sum_cols))
+        offsets.append((*g, r["_bucket"], *acc))
+        running[g] = [a + (r[c] or 0) for a, c in zip(acc, sum_cols)]
+    types = {f.name: f.dataType.simpleString() for f in work.schema.fields}
+    sum_types = {c: ("double" if types[c] in ("double", "float") else "bigint") for c in sum_cols}
+    off_schema = ", ".join([f"`{c}` {types[c]}" for c in part] + ["_bucket int"]
+                           + [f"`_off_{c}` {sum_types[c]}" for c in sum_cols])
+    off_df = spark.createDataFrame(
+        [(*o[: len(part) + 1], *[float(v) if sum_types[c] == "double" else int(v)
+                                  for v, c in zip(o[len(part) + 1:], sum_cols)]) for o in offsets],
+        off_schema)
+    work = _null_safe_join(work, off_df, part + ["_bucket"])
 
     order = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
     within = (
@@ -112,10 +143,12 @@ def positions(
     name: str = "position",
     descending: bool = False,
     buckets: int = DEFAULT_BUCKETS,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """1-based row number along unique ``order_cols`` within ``partition_cols``."""
     tmp = df.withColumn("_one", F.lit(1).cast("long"))
-    out = running_sums(tmp, order_cols, ["_one"], partition_cols, descending, buckets, prefix="_pos")
+    out = running_sums(tmp, order_cols, ["_one"], partition_cols, descending, buckets, prefix="_pos",
+                       rows_per_bucket=rows_per_bucket)
     return out.withColumnRenamed("_pos_one", name).drop("_one")
 
 
@@ -135,6 +168,7 @@ def exact_quantiles(
     value_col: str,
     probs: dict[str, float],
     buckets: int = DEFAULT_BUCKETS,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value_col`` per group.
 
@@ -150,7 +184,8 @@ def exact_quantiles(
         .groupBy(*group_cols, value_col)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    ranked = running_sums(counts, [value_col], ["_c"], group_cols, buckets=buckets, prefix="_cum")
+    ranked = running_sums(counts, [value_col], ["_c"], group_cols, buckets=buckets, prefix="_cum",
+                          rows_per_bucket=rows_per_bucket)
     sizes = ranked.groupBy(*group_cols).agg(F.sum("_c").alias("n"))
     sizes = small_table(sizes, MAX_GROUPS, "quantile groups")
     ranked = _null_safe_join(ranked, sizes, group_cols)
