@@ -204,13 +204,13 @@ def _persisted(df: DataFrame, rows: int | None = None, shared: bool = False) ->
 
 
 def fit_learner(train: DataFrame, kind: str, params: dict | None = None, seed: int = SEED,
-                prep: ChurnPreparation | None = None, prefix: str = "") -> PipelineModel:
+                prep: ChurnPreparation | None = None, prefix: str = "", shared: bool = False) -> PipelineModel:
     """Fit preparation and one learner on ``train`` (which holds raw columns and ``label``)."""
     prep_model = (prep or ChurnPreparation()).fit(train)
     counts = class_counts(train)
     wexpr, wsum = weight_expr(WEIGHTING.get(kind, "none"), counts)
     data = _persisted(prep_model.transform(train).select(FEATURES, F.col(LABEL).cast("double").alias(LABEL),
-                                                          wexpr.alias(WEIGHT)), sum(counts.values()))
+                                                          wexpr.alias(WEIGHT)), sum(counts.values()), shared)
     try:
         clf = classifier(kind, params, prefix, seed, weighted=WEIGHTING.get(kind, "none") != "none",
                          sum_weight=wsum).fit(data)
@@ -342,7 +342,7 @@ def fit_model(train: DataFrame, strategy: str, folds: DataFrame | None = None, p
         return fit_stacking(train, folds, params=params, seed=seed, key=key, parallelism=parallelism)
     if strategy in ("voting", "hard_voting"):
         return fit_voting(train, voting="soft" if strategy == "voting" else "hard", params=params, seed=seed)
-    return fit_learner(train, strategy, (params or {}).get(strategy), seed)
+    return fit_learner(train, strategy, (params or {}).get(strategy), seed, shared=parallelism > 1)
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -404,3 +404,51 @@ def fit_plain(train: DataFrame, inputs: Sequence[str], kind: str, params: dict,
 def importances(model: PipelineModel) -> list[float]:
     clf = model.stages[1]
     return [float(v) for v in clf.featureImportances.toArray()]
+
+
+# Lighter sizes for repeated cross-validated training (every outer fold refits a whole ensemble).
+COMPACT: dict[str, dict] = {
+    "forest": {"numTrees": 100, "maxDepth": 8, "min_samples_split": 5, "featureSubsetStrategy": "sqrt"},
+    "boosted": {"maxIter": 50, "stepSize": 0.1, "maxDepth": 4, "subsamplingRate": 0.9,
+                "featureSubsetStrategy": "0.9"},
+    "leafcapped": {"maxIter": 50, "stepSize": 0.1, "maxDepth": 5, "num_leaves": 31, "subsamplingRate": 1.0,
+                   "featureSubsetStrategy": "0.9", "minInstancesPerNode": 20},
+    "logistic": {"C": 1.0, "maxIter": 1000},
+}
+
+STRATEGIES = {"stacking", "voting", "hard_voting", "logistic", "tree", "forest", "boosted", "leafcapped"}
+SPLITS = {"stratified_kfold", "kfold", "holdout"}
+TUNINGS = {None, "none", "grid", "random", "adaptive"}
+
+
+def cross_validated_predictions(data: DataFrame, folds: DataFrame, strategy: str, params: dict | None = None,
+                                seed: int = SEED, key: str = KEY, parallelism: int = 2,
+                                model_dir: str | None = None) -> DataFrame:
+    """Fit ``strategy`` once per fold on the other folds and score the held-out fold.
+
+    Every fold's fitted model is kept under ``model_dir`` when given.
+    Returns (key, fold, label, probability) for every row, each scored once.
+    """
+    _check(strategy, STRATEGIES)
+    joined = data.join(folds.select(key, "fold"), key).persist(StorageLevel.MEMORY_AND_DISK)
+    fold_ids = sorted(r["fold"] for r in collect_bounded(joined.select("fold").distinct(), 1000, "folds"))
+
+    def one(i):
+        train = joined.where(F.col("fold") != i).drop("fold")
+        inner = None
+        if strategy == "stacking":
+            from lapsekit.operators.split import stratified_kfold
+            inner = stratified_kfold(train.select(key, LABEL), label=LABEL)
+        model = fit_model(train, strategy, inner, params, seed, key, parallelism=4)
+        if model_dir:
+            model.write().overwrite().save(f"{model_dir}/fold={i}")
+        held = joined.where(F.col("fold") == i)
+        return model.transform(held).select(key, F.col("fold").cast("int").alias("fold"),
+                                            F.col(LABEL).cast("int").alias(LABEL),
+                                            F.col("churn_probability").alias("probability"))
+
+    parts = run_parallel([lambda i=i: one(i) for i in fold_ids], parallelism)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
