@@ -58,6 +58,17 @@ def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType, what:
     )
 
 
+def stream_source_path(path: str) -> str:
+    """A path the file stream source accepts: directories as they are, a single file as a one-file glob.
+
+    The stream source lists a directory (or glob) for new files; a table
+    stored as one file is matched by a glob that names exactly that file.
+    """
+    if path.endswith(".parquet") and "*" not in path and "[" not in path:
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the workload's tables with its fixed schema."""
     return read_parquet_checked(spark, table_path(tables_dir, name), TABLE_SCHEMAS[name], name)
