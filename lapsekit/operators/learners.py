@@ -76,9 +76,14 @@ def leaf_capped_depth(max_depth: int, num_leaves: int) -> int:
 
 
 def classifier(kind: str, params: dict | None = None, prefix: str = "", seed: int = SEED,
-               weighted: bool = True, sum_weight: float | None = None, features: str = FEATURES):
-    """An MLlib classifier for a learner kind, with its output columns prefixed."""
-    p = dict(PRESETS.get(kind, {}))
+               weighted: bool = True, sum_weight: float | None = None, features: str = FEATURES,
+               preset: bool = True):
+    """An MLlib classifier for a learner kind, with its output columns prefixed.
+
+    ``params`` override the learner's preset; with ``preset=False`` anything
+    not in ``params`` keeps MLlib's own default (as a search space requires).
+    """
+    p = dict(PRESETS.get(kind, {})) if preset else {}
     p.update(params or {})
     est = _classifier(kind, p, seed, sum_weight, {"featuresCol": features, "labelCol": LABEL,
                                                   **({"weightCol": WEIGHT} if weighted else {})})
