@@ -252,9 +252,14 @@ def run_parallel(tasks: Sequence[Callable], parallelism: int = 4) -> list:
         return list(pool.map(lambda t: t(), tasks))
 
 
+def _prep(prep: ChurnPreparation | None) -> ChurnPreparation:
+    return prep.copy() if prep is not None else ChurnPreparation()
+
+
 def base_ensemble(train: DataFrame, kinds: Sequence[str] = BASE_LEARNERS, params: dict | None = None,
-                  seed: int = SEED, parallelism: int = 3) -> tuple[ChurnPreparationModel, list]:
-    prep_model = ChurnPreparation().fit(train)
+                  seed: int = SEED, parallelism: int = 3,
+                  prep: ChurnPreparation | None = None) -> tuple[ChurnPreparationModel, list]:
+    prep_model = _prep(prep).fit(train)
     return prep_model, _fit_many(train, prep_model, kinds, params, seed, parallelism)
 
 
@@ -263,17 +268,18 @@ def _probability_stages(kinds: Sequence[str]) -> list:
 
 
 def fit_voting(train: DataFrame, weights: dict[str, float] = VOTE_WEIGHTS, voting: str = "soft",
-               params: dict | None = None, seed: int = SEED, parallelism: int = 3) -> PipelineModel:
+               params: dict | None = None, seed: int = SEED, parallelism: int = 3,
+               prep: ChurnPreparation | None = None) -> PipelineModel:
     _check(voting, {"soft", "hard"})
     kinds = list(weights)
-    prep_model, models = base_ensemble(train, kinds, params, seed, parallelism)
+    prep_model, models = base_ensemble(train, kinds, params, seed, parallelism, prep)
     vote = WeightedVote(inputCols=[f"p_{k}" for k in kinds], weights=[weights[k] for k in kinds], voting=voting)
     return PipelineModel(stages=[prep_model, *models, *_probability_stages(kinds), vote])
 
 
 def out_of_fold_scores(train: DataFrame, folds: DataFrame, kinds: Sequence[str] = BASE_LEARNERS,
                        params: dict | None = None, seed: int = SEED, key: str = KEY,
-                       parallelism: int = 8) -> DataFrame:
+                       parallelism: int = 8, prep: ChurnPreparation | None = None) -> DataFrame:
     """One probability per customer and learner from models that never saw that customer.
 
     ``folds`` maps each key to its fold.  Preparation is refitted on each
@@ -282,7 +288,7 @@ def out_of_fold_scores(train: DataFrame, folds: DataFrame, kinds: Sequence[str]
     """
     data = train.join(folds.select(key, "fold"), key).persist(StorageLevel.MEMORY_AND_DISK)
     fold_ids = sorted(r["fold"] for r in collect_bounded(data.select("fold").distinct(), 1000, "folds"))
-    preps = run_parallel([lambda i=i: ChurnPreparation().fit(data.where(F.col("fold") != i)) for i in fold_ids],
+    preps = run_parallel([lambda i=i: _prep(prep).fit(data.where(F.col("fold") != i)) for i in fold_ids],
                          parallelism)
     prep_of = dict(zip(fold_ids, preps))
 
@@ -311,7 +317,7 @@ def out_of_fold_scores(train: DataFrame, folds: DataFrame, kinds: Sequence[str]
 
 def fit_stacking(train: DataFrame, folds: DataFrame, kinds: Sequence[str] = BASE_LEARNERS,
                  params: dict | None = None, seed: int = SEED, key: str = KEY, meta_iter: int = 1000,
-                 parallelism: int = 4) -> PipelineModel:
+                 parallelism: int = 4, prep: ChurnPreparation | None = None) -> PipelineModel:
     """Stacking: a balanced logistic meta-model over the base learners' out-of-fold probabilities.
 
     The out-of-fold table is checkpointed before the meta fit; the base
@@ -319,7 +325,7 @@ def fit_stacking(train: DataFrame, folds: DataFrame, kinds: Sequence[str] = BASE
     """
     from lapsekit.session import cut_lineage
 
-    oof = out_of_fold_scores(train, folds, kinds, params, seed, key, parallelism)
+    oof = out_of_fold_scores(train, folds, kinds, params, seed, key, parallelism, prep)
     wide = oof.groupBy(key, LABEL).pivot("learner", list(kinds)).agg(F.first("probability"))
     meta_rows = cut_lineage(wide.select(
         array_to_vector(F.array(*[F.col(k) for k in kinds])).alias("meta_features"),
@@ -330,24 +336,28 @@ def fit_stacking(train: DataFrame, folds: DataFrame, kinds: Sequence[str] = BASE
                               regParam=1.0 / wsum, elasticNetParam=0.0, standardization=False,
                               probabilityCol="probability", rawPredictionCol="raw",
                               predictionCol="prediction").fit(meta_rows.withColumn(WEIGHT, wexpr))
-    prep_model, models = base_ensemble(train, kinds, params, seed, parallelism=min(parallelism, len(kinds)))
+    prep_model, models = base_ensemble(train, kinds, params, seed, parallelism=min(parallelism, len(kinds)),
+                                       prep=prep)
     assemble = VectorAssembler(inputCols=[f"p_{k}" for k in kinds], outputCol="meta_features")
     return PipelineModel(stages=[prep_model, *models, *_probability_stages(kinds), assemble, meta,
                                  VectorElement(inputCol="probability", outputCol="churn_probability")])
 
 
 def fit_model(train: DataFrame, strategy: str, folds: DataFrame | None = None, params: dict | None = None,
-              seed: int = SEED, key: str = KEY, parallelism: int = 4) -> PipelineModel:
+              seed: int = SEED, key: str = KEY, parallelism: int = 4,
+              prep: ChurnPreparation | None = None) -> PipelineModel:
     """Fit a churn model by strategy name: an ensemble or a single learner."""
     _check(strategy, {"stacking", "voting", "hard_voting", "logistic", "tree", "forest", "boosted", "leafcapped"})
     if strategy == "stacking":
         if folds is None:
             from lapsekit.operators.split import stratified_kfold
             folds = stratified_kfold(train.select(key, LABEL), label=LABEL)
-        return fit_stacking(train, folds, params=params, seed=seed, key=key, parallelism=parallelism)
+        return fit_stacking(train, folds, params=params, seed=seed, key=key, parallelism=parallelism, prep=prep)
     if strategy in ("voting", "hard_voting"):
-        return fit_voting(train, voting="soft" if strategy == "voting" else "hard", params=params, seed=seed)
-    return fit_learner(train, strategy, (params or {}).get(strategy), seed, shared=parallelism > 1)
+        return fit_voting(train, voting="soft" if strategy == "voting" else "hard", params=params, seed=seed,
+                          prep=prep)
+    return fit_learner(train, strategy, (params or {}).get(strategy), seed, prep=_prep(prep),
+                       shared=parallelism > 1)
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -428,7 +438,7 @@ TUNINGS = {None, "none", "grid", "random", "adaptive"}
 
 def cross_validated_predictions(data: DataFrame, folds: DataFrame, strategy: str, params: dict | None = None,
                                 seed: int = SEED, key: str = KEY, parallelism: int = 2,
-                                model_dir: str | None = None) -> DataFrame:
+                                model_dir: str | None = None, prep: ChurnPreparation | None = None) -> DataFrame:
     """Fit ``strategy`` once per fold on the other folds and score the held-out fold.
 
     Every fold's fitted model is kept under ``model_dir`` when given.
@@ -444,7 +454,7 @@ def cross_validated_predictions(data: DataFrame, folds: DataFrame, strategy: str
         if strategy == "stacking":
             from lapsekit.operators.split import stratified_kfold
             inner = stratified_kfold(train.select(key, LABEL), label=LABEL)
-        model = fit_model(train, strategy, inner, params, seed, key, parallelism=4)
+        model = fit_model(train, strategy, inner, params, seed, key, parallelism=4, prep=prep)
         if model_dir:
             model.write().overwrite().save(f"{model_dir}/fold={i}")
         held = joined.where(F.col("fold") == i)

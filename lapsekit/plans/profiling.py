@@ -14,6 +14,48 @@ def labelled_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.with_label(customers(spark, tables_dir))
 
 
+def churn_eda_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every report table of the exploratory analysis; returns an index of what was written.
+
+    The clean customer table is written once and every report reads that
+    copy, so the raw export is scanned and de-duplicated a single time.
+    """
+    from lapsekit.session import work_path
+    from lapsekit.sources.schemas import CUSTOMER_SCHEMA
+
+    out = output_dir or work_path(spark, "churn-eda-report")
+    customers(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/customers")
+    clean = spark.read.schema(CUSTOMER_SCHEMA).parquet(f"{out}/customers")
+    labelled = P.with_label(clean)
+    raw = raw_customers(spark, tables_dir)
+    tests = P.t_test(labelled)
+    reports = {
+        "table_profile": P.table_profile(raw),
+        "unknown_audit": P.unknown_audit(clean),
+        "unknown_cell_rate": P.unknown_cell_rate(clean),
+        "duplicate_rows": P.duplicate_rows(raw),
+        "overall_churn_rate": P.overall_churn_rate(labelled),
+        "churn_rate_by_category": P.churn_rate_by_category(labelled),
+        "class_moments": P.class_moments(labelled),
+        "t_test": tests,
+        "cohens_d": P.cohens_d(labelled),
+        "significance_report": P.significance_report(tests),
+        "iqr_outliers": P.iqr_outliers(clean),
+        "box_stats_by_group": P.box_stats_by_group(labelled),
+        "class_histogram": P.class_histogram(labelled),
+        "class_kde": P.class_kde(labelled),
+        "correlation_matrix": P.correlation_matrix(labelled, NUMERIC_FEATURES + [LABEL]),
+        "top_target_correlations": P.top_target_correlations(labelled),
+        "collinear_pairs": P.collinear_pairs(clean),
+    }
+    index = []
+    for name, df in reports.items():
+        path = f"{out}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        index.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(index, "report string, rows long, path string")
+
+
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.table_profile(raw_customers(spark, tables_dir))
 

@@ -126,3 +126,65 @@ def compare_learners(spark: SparkSession, tables_dir: str, learners=COMPARED, ke
     chosen = {r["learner"] for r in ranked[:keep]}
     return means.withColumn("selected", F.col("learner").isin(*chosen)).select(
         "learner", *M.METRICS, "selected")
+
+
+# Settings of the experiment sweep: strategy x tuning budget, and feature switches for stacking at 240 trials.
+SWEEP_BUDGETS = list(range(30, 451, 30))
+SWEEP_STRATEGIES = ["stacking", "voting"]
+SWEEP_SWITCHES = [(0, 0), (0, 1), (1, 0), (1, 1)]
+SWEEP_SWITCH_BUDGET = 240
+
+
+def sweep_settings() -> list[tuple]:
+    rows = [(s, float(n), None, None) for s in SWEEP_STRATEGIES for n in SWEEP_BUDGETS]
+    rows += [("stacking", float(SWEEP_SWITCH_BUDGET), fs, fe) for fs, fe in SWEEP_SWITCHES]
+    return rows
+
+
+SWEEP_SCHEMA = ("ensemble_strategy string, n_trials double, feature_selection int, feature_engineering int, "
+                "accuracy double, roc_auc double, pr_auc double, f1 double, recall double, precision double")
+
+
+def _selected_out(spark: SparkSession, data: DataFrame) -> list[str]:
+    from lapsekit.operators import selection as SEL
+    from lapsekit.operators.prepare import ChurnPreparation
+
+    model = ChurnPreparation().fit(data)
+    stats = SEL.select_features(SEL.feature_statistics(SEL.prepared_long(data, model)))
+    return [r["feature"] for r in collect_bounded(stats.where(~F.col("kept")), 100_000, "dropped features")]
+
+
+def experiment_sweep(spark: SparkSession, tables_dir: str, log_path: str | None = None,
+                     time_budget_per_learner_s: float | None = None) -> DataFrame:
+    """Train and evaluate the churn model for every sweep setting, appending one row per setting.
+
+    Finished settings already in the log are skipped, so a stopped sweep
+    resumes where it left off.  Each setting tunes the base learners for
+    recall with an adaptive search of ``n_trials`` trials, then reports the
+    five-fold means of the six metrics (accuracy is left empty for the
+    feature-switch rows, as in the log's layout).
+    """
+    from lapsekit.operators.prepare import ChurnPreparation
+    from lapsekit.operators.tuning import tuned_base_params
+
+    log_path = log_path or work_path(spark, "experiment-sweep")
+    data = labelled(spark, tables_dir)
+    try:
+        done = {(r[0], r[1], r[2], r[3]) for r in collect_bounded(
+            spark.read.parquet(log_path).select("ensemble_strategy", "n_trials", "feature_selection",
+                                                "feature_engineering"), 100_000, "finished settings")}
+    except Exception:
+        done = set()
+    folds = make_folds(data)
+    for setting in sweep_settings():
+        if setting in done:
+            continue
+        strategy, n_trials, fs, fe = setting
+        prep = ChurnPreparation(engineer=bool(fe), excludeFeatures=_selected_out(spark, data) if fs else [])
+        params = tuned_base_params(data, "adaptive", L.COMPACT, int(n_trials), time_budget_per_learner_s)
+        preds = L.cross_validated_predictions(data, folds, strategy, params, prep=prep)
+        m = collect_bounded(fold_table(preds).agg(*[F.avg(c).alias(c) for c in M.METRICS]), 1, "sweep row")[0]
+        row = (strategy, n_trials, fs, fe, None if fs is not None else m["accuracy"], m["roc_auc"], m["pr_auc"],
+               m["f1"], m["recall"], m["precision"])
+        spark.createDataFrame([row], SWEEP_SCHEMA).write.mode("append").parquet(log_path)
+    return spark.read.parquet(log_path)
