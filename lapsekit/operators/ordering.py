@@ -162,6 +162,12 @@ def digest_order(seed: int, key: str) -> Column:
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
+def value_counts(values: DataFrame, group_cols: Sequence[str], value_col: str, count_col: str = "_c") -> DataFrame:
+    """Rows per (group, non-null value): the input of every order statistic here."""
+    return (values.where(F.col(value_col).isNotNull())
+            .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias(count_col)))
+
+
 def exact_quantiles(
     values: DataFrame,
     group_cols: Sequence[str],
@@ -169,6 +175,8 @@ def exact_quantiles(
     probs: dict[str, float],
     buckets: int = DEFAULT_BUCKETS,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    counted: bool = False,
+    count_col: str = "_c",
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value_col`` per group.
 
@@ -176,14 +184,14 @@ def exact_quantiles(
     x_floor(h) + (h - floor(h)) * (x_(floor(h)+1) - x_floor(h)) with h = q(n-1).
     Values are first counted per distinct value (so repeats cost nothing),
     then ranked with :func:`running_sums`; no group is held in one task.
-    Returns the group columns, ``n`` and one column per entry of ``probs``.
+    With ``counted`` the input already holds one row per (group, value) with
+    its row count in ``count_col``.  Returns the group columns, ``n`` and one
+    column per entry of ``probs``.
     """
     group_cols = list(group_cols)
-    counts = (
-        values.where(F.col(value_col).isNotNull())
-        .groupBy(*group_cols, value_col)
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
+    counts = values if counted else value_counts(values, group_cols, value_col, count_col)
+    if count_col != "_c":
+        counts = counts.withColumnRenamed(count_col, "_c")
     ranked = running_sums(counts, [value_col], ["_c"], group_cols, buckets=buckets, prefix="_cum",
                           rows_per_bucket=rows_per_bucket)
     sizes = ranked.groupBy(*group_cols).agg(F.sum("_c").alias("n"))

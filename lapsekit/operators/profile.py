@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 
 from lapsekit.functions.labels import churn_label
 from lapsekit.functions.stats import safe_corr, student_t_two_sided_p
-from lapsekit.operators.ordering import exact_quantiles
+from pyspark import StorageLevel
+
+from lapsekit.operators.ordering import exact_quantiles, value_counts
 from lapsekit.operators.small import one_row, small_table
 from lapsekit.sources.schemas import (
     CATEGORICAL,
@@ -236,9 +238,15 @@ def _long_numeric(df: DataFrame, columns: Sequence[str], name: str = "column", e
 
 
 def iqr_outliers(customers: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES, whisker: float = 1.5) -> DataFrame:
-    """Exact quartiles, 1.5 x IQR fences and outlier counts for every numeric column."""
-    long = _long_numeric(customers, columns).where(F.col("value").isNotNull())
-    quants = exact_quantiles(long, ["column"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    """Exact quartiles, 1.5 x IQR fences and outlier counts for every numeric column.
+
+    The customers are scanned once into (column, value, rows) counts, cached;
+    quartiles, fences, outlier counts and moments all come from that table.
+    """
+    long = _long_numeric(customers, columns)
+    counts = value_counts(long, ["column"], "value", "c").persist(StorageLevel.MEMORY_AND_DISK)
+    quants = exact_quantiles(counts, ["column"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75},
+                             counted=True, count_col="c")
     iqr = F.col("q3") - F.col("q1")
     fences = small_table(
         quants.select(
@@ -249,14 +257,14 @@ def iqr_outliers(customers: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES
         10_000,
         "fence rows",
     )
-    joined = long.join(F.broadcast(fences), "column")
+    joined = counts.join(F.broadcast(fences), "column")
     outside = (F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))
     summary = joined.groupBy("column", "q1", "q3", "median", "lower_fence", "upper_fence").agg(
-        F.count(F.lit(1)).alias("non_null"),
-        F.count_if(outside).alias("outliers"),
+        F.sum("c").alias("non_null"),
+        F.sum(F.when(outside, F.col("c")).otherwise(F.lit(0))).alias("outliers"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-        F.avg("value").alias("mean"),
+        (F.sum(F.col("value") * F.col("c")) / F.sum("c")).alias("mean"),
     )
     return summary.select(
         "column", "non_null", "q1", "q3", "lower_fence", "upper_fence", "outliers",
@@ -309,9 +317,11 @@ def box_stats_by_group(labelled: DataFrame, variables: Sequence[str] = COMPARED_
         F.lit("Customer_Age").alias("variable"),
         F.col("Customer_Age").cast("double").alias("value"),
     )
-    long = by_class.unionByName(by_gender).where(F.col("value").isNotNull())
+    long = by_class.unionByName(by_gender)
     keys = ["variable", "group_column", "group"]
-    quants = exact_quantiles(long, keys, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    counts = value_counts(long, keys, "value", "c").persist(StorageLevel.MEMORY_AND_DISK)
+    quants = exact_quantiles(counts, keys, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75},
+                             counted=True, count_col="c")
     iqr = F.col("q3") - F.col("q1")
     fences = small_table(
         quants.select(*keys, "n", "q1", "median", "q3",
@@ -320,7 +330,7 @@ def box_stats_by_group(labelled: DataFrame, variables: Sequence[str] = COMPARED_
         10_000,
         "box groups",
     )
-    joined = long.join(F.broadcast(fences), keys)
+    joined = counts.join(F.broadcast(fences), keys)
     return joined.groupBy(*keys, "n", "q1", "median", "q3").agg(
         F.min(F.when(F.col("value") >= F.col("_lo"), F.col("value"))).alias("lower_whisker"),
         F.max(F.when(F.col("value") <= F.col("_hi"), F.col("value"))).alias("upper_whisker"),
