@@ -240,8 +240,9 @@ def _long_numeric(df: DataFrame, columns: Sequence[str], name: str = "column", e
 def iqr_outliers(customers: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES, whisker: float = 1.5) -> DataFrame:
     """Exact quartiles, 1.5 x IQR fences and outlier counts for every numeric column.
 
-    The customers are scanned once into (column, value, rows) counts, cached;
-    quartiles, fences, outlier counts and moments all come from that table.
+    The customers are scanned into (column, value, rows) counts, cached;
+    quartiles, fences and outlier counts come from that table, and the
+    moments from one plain aggregate over the values.
     """
     long = _long_numeric(customers, columns)
     counts = value_counts(long, ["column"], "value", "c").persist(StorageLevel.MEMORY_AND_DISK)
@@ -257,15 +258,16 @@ def iqr_outliers(customers: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES
         10_000,
         "fence rows",
     )
+    moments = small_table(
+        long.where(F.col("value").isNotNull()).groupBy("column").agg(
+            F.min("value").alias("min"), F.max("value").alias("max"), F.avg("value").alias("mean")),
+        10_000, "column moments")
     joined = counts.join(F.broadcast(fences), "column")
     outside = (F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))
     summary = joined.groupBy("column", "q1", "q3", "median", "lower_fence", "upper_fence").agg(
         F.sum("c").alias("non_null"),
         F.sum(F.when(outside, F.col("c")).otherwise(F.lit(0))).alias("outliers"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        (F.sum(F.col("value") * F.col("c")) / F.sum("c")).alias("mean"),
-    )
+    ).join(F.broadcast(moments), "column")
     return summary.select(
         "column", "non_null", "q1", "q3", "lower_fence", "upper_fence", "outliers",
         (F.lit(100.0) * F.col("outliers") / F.col("non_null")).alias("outlier_pct"),
