@@ -31,11 +31,11 @@ def best_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def best_per_strategy(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Per-strategy winners; with ``output_path`` they are also written sorted by strategy."""
+    """Per-strategy winners, written sorted by strategy (one file) and read back."""
     best = X.best_per_strategy(scored_runs(spark, tables_dir))
-    if output_path is not None:
-        best.orderBy("ensemble_strategy").coalesce(1).write.mode("overwrite").parquet(output_path)
-    return best
+    output_path = output_path or work_path(spark, "best-per-strategy")
+    best.orderBy("ensemble_strategy").coalesce(1).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
 
 
 def score_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

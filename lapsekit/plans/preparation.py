@@ -9,6 +9,7 @@ from lapsekit.functions.features import advice_feature_columns, training_feature
 from lapsekit.operators import prepare as PR
 from lapsekit.operators import selection as SEL
 from lapsekit.plans.sql_common import CLEAN_CUSTOMERS_CTE
+from lapsekit.session import work_path
 from lapsekit.sources.schemas import CATEGORICAL, CUSTOMER_SCHEMA, KEY, NUMERIC_FEATURES
 from lapsekit.sources.tables import (
     customers,
@@ -19,15 +20,15 @@ from lapsekit.sources.tables import (
 
 
 def load_customers(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Read the raw export by its fixed 23-column schema, drop repeats, NaN to NULL.
+    """Read the raw export by its fixed 23-column schema, drop repeats, NaN to NULL, write the clean table.
 
-    With ``output_path`` the clean table is written there (overwriting) and
-    read back, so later jobs start from the clean copy.
+    The clean table is written to ``output_path`` (overwriting; a fresh folder
+    below the checkpoint root when not given) and read back, so later jobs
+    start from the clean copy.
     """
     raw = read_parquet_checked(spark, table_path(tables_dir, "card_customers"), CUSTOMER_SCHEMA, "card_customers")
     clean = distinct_customers(raw)
-    if output_path is None:
-        return clean
+    output_path = output_path or work_path(spark, "clean-customers")
     clean.write.mode("overwrite").parquet(output_path)
     return spark.read.schema(CUSTOMER_SCHEMA).parquet(output_path)
 
