@@ -244,6 +244,19 @@ def _fit_many(train: DataFrame, prep_model: ChurnPreparationModel, kinds: Sequen
         base.unpersist()
 
 
+def fit_concurrency(rows: int, requested: int) -> int:
+    """How many independent fits to run at once for a training set of ``rows`` rows.
+
+    Small fits are bound by job latency and gain from running side by side;
+    large fits already fill the cluster, so they run one or two at a time.
+    """
+    if rows <= 1_000_000:
+        return requested
+    if rows <= 100_000_000:
+        return min(requested, 2)
+    return 1
+
+
 def run_parallel(tasks: Sequence[Callable], parallelism: int = 4) -> list:
     """Run independent Spark fits from a few driver threads; results keep task order."""
     if parallelism <= 1 or len(tasks) <= 1:
@@ -288,6 +301,7 @@ def out_of_fold_scores(train: DataFrame, folds: DataFrame, kinds: Sequence[str]
     """
     data = train.join(folds.select(key, "fold"), key).persist(StorageLevel.MEMORY_AND_DISK)
     fold_ids = sorted(r["fold"] for r in collect_bounded(data.select("fold").distinct(), 1000, "folds"))
+    parallelism = fit_concurrency(sum(class_counts(data).values()), parallelism)
     preps = run_parallel([lambda i=i: _prep(prep).fit(data.where(F.col("fold") != i)) for i in fold_ids],
                          parallelism)
     prep_of = dict(zip(fold_ids, preps))
@@ -447,6 +461,7 @@ def cross_validated_predictions(data: DataFrame, folds: DataFrame, strategy: str
     _check(strategy, STRATEGIES)
     joined = data.join(folds.select(key, "fold"), key).persist(StorageLevel.MEMORY_AND_DISK)
     fold_ids = sorted(r["fold"] for r in collect_bounded(joined.select("fold").distinct(), 1000, "folds"))
+    parallelism = fit_concurrency(sum(class_counts(joined).values()), parallelism)
 
     def one(i):
         train = joined.where(F.col("fold") != i).drop("fold")

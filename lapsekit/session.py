@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,7 +54,3 @@ def cut_lineage(df):
     """Materialise ``df`` reliably in the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def join_path(root: str, *parts: str) -> str:
-    return os.path.join(root, *parts) if "://" not in root else "/".join([root.rstrip("/"), *parts])
