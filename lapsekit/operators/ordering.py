@@ -194,7 +194,8 @@ def exact_quantiles(
         counts = counts.withColumnRenamed(count_col, "_c")
     ranked = running_sums(counts, [value_col], ["_c"], group_cols, buckets=buckets, prefix="_cum",
                           rows_per_bucket=rows_per_bucket)
-    sizes = ranked.groupBy(*group_cols).agg(F.sum("_c").alias("n"))
+    # Group sizes come from the counts, so the ranking runs once, for the pick below.
+    sizes = counts.groupBy(*group_cols).agg(F.sum("_c").alias("n"))
     sizes = small_table(sizes, MAX_GROUPS, "quantile groups")
     ranked = _null_safe_join(ranked, sizes, group_cols)
     lo = F.col("_cum_c") - F.col("_c")
