@@ -6,8 +6,9 @@ threshold.  The join works on distinct sets, so copies cost one row:
 1. Shingles that only one set holds can't be shared.  Tasks sort the shingles of many
    documents at once and ask, by range of hash values, which of them occur elsewhere.
    A set that shares too few of its shingles is out.
-2. Under any one order of all shingles, unshared ones first, two similar sets share one
-   of their first few (the prefix).  Sets that meet in a prefix form families.
+2. Under any one order of all shingles, two similar sets share one of their first few (the
+   prefix).  Unshared shingles come first and frequent ones last, so that passages which many
+   documents quote seldom count.  Sets that meet in a prefix form families.
 3. Within a family, two sets are candidates only if their prefixes meet under each of
    several orders.  What is left is verified by counting the common shingles.  Large
    families are dealt out in pairs of blocks.
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ from lapsekit.session import cut_lineage
 PERCENT = 75  # least similarity in per cent
 ORDERS = 3  # orders under which the prefixes must meet
 PART = 2_000_000  # shingles sorted by one task at a time
+FREQUENT = 1_000_000  # shingles that are told apart by their frequency, at most
 BLOCK = 1_000  # sets of a family compared by one task at a time
 
 _U = np.uint64
@@ -140,8 +143,64 @@ def _answer(parts: int):
     return run
 
 
-def _order(shingles: np.ndarray, k: int) -> np.ndarray:
-    return mix(shingles ^ mix(np.array([k + 1], _U)))
+class Orders:
+    """Several orders of all shingles: by magnitude of their frequency, then by a hash of their own."""
+
+    def __init__(self, frequent: np.ndarray, counts: np.ndarray):
+        order = np.argsort(frequent)
+        self.frequent, self.magnitude = frequent[order], np.log2(counts[order]).astype(np.uint8)
+
+    def rank(self, shingles: np.ndarray, k: int) -> np.ndarray:
+        rank = mix(shingles ^ mix(np.array([k + 1], _U))) >> _U(6)
+        if len(self.frequent):
+            at = np.minimum(np.searchsorted(self.frequent, shingles), len(self.frequent) - 1)
+            rank |= np.where(self.frequent[at] == shingles, self.magnitude[at], 0).astype(_U) << _U(58)
+        return rank
+
+
+def _by_range(parts: int):
+    """Deal out the shingles of sets by range of values, many in a row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), _U) for x in batch.column(0)] or [np.empty(0, _U)]))
+            cut = np.searchsorted(shingles, [(part << 48) // parts for part in range(parts + 1)])
+            rows = [(part, shingles[a:b].tobytes()) for part, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if b > a]
+            yield pa.record_batch([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], ["part", "shingles"])
+
+    return run
+
+
+def _often(least: int):
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        shingles, counts = np.unique(np.concatenate([np.frombuffer(x, _U) for x in rows.shingles]), return_counts=True)
+        often = counts >= least
+        return pd.DataFrame({"shingle": shingles[often].view(np.int64), "n": counts[often]})
+
+    return run
+
+
+def _orders(sets: DataFrame, part: int) -> Orders:
+    """Count all shingles of the sets; no more than FREQUENT can reach the least count."""
+    total = sets.agg(F.sum(F.octet_length("shingles") / 8)).first()[0] or 0
+    parts = max(1, math.ceil(total / part))
+    found = sets.select("shingles").mapInArrow(_by_range(parts), "part long, shingles binary").groupBy("part").applyInPandas(
+        _often(max(4, math.ceil(total / FREQUENT))), "shingle long, n long").toPandas()
+    return Orders(found.shingle.to_numpy(np.int64).view(_U), found.n.to_numpy(np.int64))
+
+
+def _prefixes(orders: Broadcast, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, out = [], [np.empty(0, np.int64)]
+            for set_id, size, shingles in zip(*map(pa.Array.to_pylist, batch.columns)):
+                own = np.frombuffer(shingles, _U)
+                length = _prefix_length(size, len(own), percent)
+                out.append(own[np.argsort(orders.value.rank(own, 0))[:length]].view(np.int64))
+                ids.append(np.full(len(out[-1]), set_id))
+            yield pa.record_batch([pa.array(np.concatenate(ids) if ids else out[0]), pa.array(np.concatenate(out))], ["set_id", "shingle"])
+
+    return run
 
 
 def _prefix_length(size: int, shared: int, percent: int) -> int:
@@ -160,10 +219,9 @@ def _gather(percent: int):
         found = []
         for a, b in zip(cut, np.append(cut[1:], len(ids))):
             own = np.unique(shingles[a:b])
-            if (length := _prefix_length(int(sizes[a]), len(own), percent)) > 0:
-                prefix = own[np.argpartition(_order(own, 0), length - 1)[:length]] if length < len(own) else own
-                found.append((int(ids[a]), int(sizes[a]), own.tobytes(), prefix.view(np.int64)))
-        return pd.DataFrame(found, columns=["set_id", "size", "shingles", "prefix"])
+            if _prefix_length(int(sizes[a]), len(own), percent) > 0:
+                found.append((int(ids[a]), int(sizes[a]), own.tobytes()))
+        return pd.DataFrame(found, columns=["set_id", "size", "shingles"])
 
     return run
 
@@ -172,7 +230,7 @@ def _flat(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts), np.cumsum([0, *map(len, parts[:-1])])
 
 
-def _similar(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def _similar(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], side: np.ndarray, orders: Orders, percent: int) -> list[tuple[int, int]]:
     """Links that span the components of one family, or those between two of its blocks."""
     codes, starts = _flat(sets)
     values, codes = np.unique(codes, return_inverse=True)
@@ -180,39 +238,37 @@ def _similar(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], side: n
     own = np.split(codes, starts[1:])
     prefixes = []
     for k in range(ORDERS):
-        rank = _order(values, k)
+        rank = orders.rank(values, k)
         prefixes.append([c[np.argsort(rank[c])[: _prefix_length(int(n), len(c), percent)]] for c, n in zip(own, sizes)])
     flat = [_flat(p) for p in prefixes]
     label, links = np.arange(len(ids)), []
     across = side.min() != side.max()
 
-    def common(mine: np.ndarray, all_codes: np.ndarray, at: np.ndarray) -> np.ndarray:
-        flag[mine] = True
-        out = np.add.reduceat(flag[all_codes], at, dtype=np.int64)
-        flag[mine] = False
-        return out
-
     for x in range(len(ids)):
         open_ = label != label[x]
         open_ &= (side > side[x]) if across else (np.arange(len(ids)) > x)
         for prefix, (every, at) in zip(prefixes, flat):
             if open_.any():
-                open_ &= common(prefix[x], every, at) > 0
-        if open_.any():
-            both = common(own[x], codes, starts)
-            for y in np.flatnonzero(open_ & (100 * both >= percent * (sizes[x] + sizes - both))):
-                if label[y] != label[x]:
+                flag[prefix[x]] = True
+                open_ &= np.logical_or.reduceat(flag[every], at)
+                flag[prefix[x]] = False
+        flag[own[x]] = True
+        for y in np.flatnonzero(open_):
+            if label[y] != label[x]:
+                both = np.count_nonzero(flag[own[y]])
+                if 100 * both >= percent * (sizes[x] + sizes[y] - both):
                     label[label == label[y]] = label[x]
                     links.append((int(ids[x]), int(ids[y])))
+        flag[own[x]] = False
     return links
 
 
-def _verify(percent: int):
+def _verify(orders: Broadcast, percent: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         links = []
         for _, own in rows.groupby("family", sort=False):
             sets = [np.frombuffer(x, _U) for x in own.shingles]
-            links += _similar(own.set_id.to_numpy(), own["size"].to_numpy(), sets, own.side.to_numpy(), percent)
+            links += _similar(own.set_id.to_numpy(), own["size"].to_numpy(), sets, own.side.to_numpy(), orders.value, percent)
         return pd.DataFrame(links, columns=["a", "b"])
 
     return run
@@ -224,8 +280,9 @@ def similar_sets(texts: DataFrame, n_shingles: int, percent: int = PERCENT, part
     asked = texts.mapInArrow(_ask(parts), _PACKED)
     shared = asked.groupBy("part").applyInPandas(_answer(parts), _PACKED)
     sets = cut_lineage(shared.groupBy("part").applyInPandas(
-        _gather(percent), "set_id long, size long, shingles binary, prefix array<long>"))
-    met = sets.select("set_id", F.explode("prefix").alias("shingle"))
+        _gather(percent), "set_id long, size long, shingles binary"))
+    orders = texts.sparkSession.sparkContext.broadcast(_orders(sets, part))
+    met = sets.select("set_id", "size", "shingles").mapInArrow(_prefixes(orders, percent), "set_id long, shingle long")
     least = met.groupBy("shingle").agg(F.min("set_id").alias("least"))
     families = connected_components(met.join(least, "shingle").select(F.col("set_id").alias("a"), F.col("least").alias("b")))
     families = families.unionByName(families.select(F.col("component").alias("node"), "component").distinct())
@@ -241,7 +298,7 @@ def similar_sets(texts: DataFrame, n_shingles: int, percent: int = PERCENT, part
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(bins))).otherwise(F.col("family")).alias("task"),
         F.when(F.col("blocks") == 1, -1).otherwise(F.least("side", "other")).alias("i"),
         F.when(F.col("blocks") == 1, -1).otherwise(F.greatest("side", "other")).alias("j"))
-    return dealt.groupBy("task", "i", "j").applyInPandas(_verify(percent), "a long, b long")
+    return dealt.groupBy("task", "i", "j").applyInPandas(_verify(orders, percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = PERCENT) -> DataFrame:
