@@ -102,7 +102,7 @@ def _classifier(kind: str, p: dict, seed: int, sum_weight: float | None, out: di
     if kind == "forest":
         split = int(p.pop("min_samples_split", 2))
         return RandomForestClassifier(numTrees=int(p.get("numTrees", 20)), maxDepth=int(p.get("maxDepth", 5)),
-                                      minInstancesPerNode=max(1, split // 2),
+                                      minInstancesPerNode=math.ceil(split / 2),
                                       featureSubsetStrategy=p.get("featureSubsetStrategy", "auto"),
                                       seed=seed, **out)
     if kind in ("boosted", "leafcapped", "advice", "plain_boosted"):
@@ -435,16 +435,6 @@ def importances(model: PipelineModel) -> list[float]:
     return [float(v) for v in clf.featureImportances.toArray()]
 
 
-# Lighter sizes for repeated cross-validated training (every outer fold refits a whole ensemble).
-COMPACT: dict[str, dict] = {
-    "forest": {"numTrees": 100, "maxDepth": 8, "min_samples_split": 5, "featureSubsetStrategy": "sqrt"},
-    "boosted": {"maxIter": 50, "stepSize": 0.1, "maxDepth": 4, "subsamplingRate": 0.9,
-                "featureSubsetStrategy": "0.9"},
-    "leafcapped": {"maxIter": 50, "stepSize": 0.1, "maxDepth": 5, "num_leaves": 31, "subsamplingRate": 1.0,
-                   "featureSubsetStrategy": "0.9", "minInstancesPerNode": 20},
-    "logistic": {"C": 1.0, "maxIter": 1000},
-}
-
 STRATEGIES = {"stacking", "voting", "hard_voting", "logistic", "tree", "forest", "boosted", "leafcapped"}
 SPLITS = {"stratified_kfold", "kfold", "holdout"}
 TUNINGS = {None, "none", "grid", "random", "adaptive"}
@@ -452,15 +442,19 @@ TUNINGS = {None, "none", "grid", "random", "adaptive"}
 
 def cross_validated_predictions(data: DataFrame, folds: DataFrame, strategy: str, params: dict | None = None,
                                 seed: int = SEED, key: str = KEY, parallelism: int = 2,
-                                model_dir: str | None = None, prep: ChurnPreparation | None = None) -> DataFrame:
+                                model_dir: str | None = None, prep: ChurnPreparation | None = None,
+                                validated: set[int] | None = None) -> DataFrame:
     """Fit ``strategy`` once per fold on the other folds and score the held-out fold.
 
+    ``validated`` names the folds to hold out, by default all of them.
+
     Every fold's fitted model is kept under ``model_dir`` when given.
     Returns (key, fold, label, probability) for every row, each scored once.
     """
     _check(strategy, STRATEGIES)
     joined = data.join(folds.select(key, "fold"), key).persist(StorageLevel.MEMORY_AND_DISK)
-    fold_ids = sorted(r["fold"] for r in collect_bounded(joined.select("fold").distinct(), 1000, "folds"))
+    fold_ids = sorted(r["fold"] for r in collect_bounded(joined.select("fold").distinct(), 1000, "folds")
+                      if validated is None or r["fold"] in validated)
     parallelism = fit_concurrency(sum(class_counts(joined).values()), parallelism)
 
     def one(i):

@@ -174,7 +174,7 @@ def campaign_history(log: DataFrame) -> DataFrame:
     return log.select(
         "customer_id",
         percent_one_decimal(F.col("risk_level")).alias("risk_pct"),
-        F.date_format(F.col("sent_time"), "yyyy-MM-dd HH:mm").alias("sent_minute"),
+        F.substring(F.col("sent_time").cast("string"), 1, 16).alias("sent_minute"),
         "status",
         "message",
     )

@@ -101,7 +101,7 @@ def importance_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = labelled(spark, tables_dir)
     prep = ChurnPreparation().fit(c)
     data = prep.transform(c)
-    model = L.classifier("plain_boosted", IMPORTANCE_BOOSTED, weighted=False).fit(
+    model = L.classifier("plain_boosted", {**IMPORTANCE_BOOSTED, "featureSubsetStrategy": "all"}, weighted=False).fit(
         data.select(L.FEATURES, F.col(L.LABEL).cast("double").alias(L.LABEL)))
     imp = [float(v) for v in model.featureImportances.toArray()]
     return top_importances(prep.feature_names(), imp, spark).select("feature", "importance", "rank")

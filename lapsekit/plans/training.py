@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def cross_validate(spark: SparkSession, tables_dir: str, learner: str = "stackin
     """Train and evaluate ``learner`` once per stratified fold; each fold's model is saved."""
     data = labelled(spark, tables_dir)
     folds = make_folds(data)
-    preds = L.cross_validated_predictions(data, folds, learner, params if params is not None else L.COMPACT,
+    preds = L.cross_validated_predictions(data, folds, learner, params,
                                           model_dir=model_dir or work_path(spark, f"cv-{learner}"))
     return fold_table(preds)
 
@@ -52,19 +53,20 @@ def train_churn_model(spark: SparkSession, tables_dir: str, strategy: str = "sta
                       output_dir: str | None = None) -> DataFrame:
     """Cross-validate, write per-fold metrics and their summary, refit on all customers and save.
 
-    Preparation is fitted inside every training fold.  Returns the per-fold metrics.
+    Preparation is fitted inside every training fold.  A holdout split has one fold, its test
+    side.  The scoring jobs find the model where this job saves it by default.  Returns the per-fold metrics.
     """
     L._check(strategy, L.STRATEGIES)
     L._check(split, L.SPLITS)
     L._check(tuning, L.TUNINGS)
-    params = params if params is not None else L.COMPACT
     if tuning not in (None, "none"):
         from lapsekit.operators.tuning import tuned_base_params
         params = tuned_base_params(labelled(spark, tables_dir), tuning, params)
-    out = output_dir or work_path(spark, "churn-model")
+    out = output_dir or default_model_dir(spark, tables_dir)
     data = labelled(spark, tables_dir)
     folds = make_folds(data, split)
-    preds = L.cross_validated_predictions(data, folds, strategy, params, model_dir=f"{out}/folds")
+    preds = L.cross_validated_predictions(data, folds, strategy, params, model_dir=f"{out}/folds",
+                                          validated={0} if split == "holdout" else None)
     metrics = fold_table(preds)
     metrics.write.mode("overwrite").parquet(f"{out}/fold_metrics")
     metrics = spark.read.parquet(f"{out}/fold_metrics")
@@ -75,25 +77,19 @@ def train_churn_model(spark: SparkSession, tables_dir: str, strategy: str = "sta
     return metrics
 
 
-def default_model_path(spark: SparkSession, tables_dir: str) -> str:
+def default_model_dir(spark: SparkSession, tables_dir: str) -> str:
     tag = hashlib.md5(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/lapsekit-models/churn-{tag}"
 
 
-def load_or_train_churn_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> PipelineModel:
-    """Load the saved churn model; if none is saved yet, fit it on all customers and save it."""
-    path = model_path or default_model_path(spark, tables_dir)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        model = L.fit_model(labelled(spark, tables_dir), "stacking", None, L.COMPACT)
-        model.write().overwrite().save(path)
-        return PipelineModel.load(path)
+def load_churn_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> PipelineModel:
+    """The model that ``train_churn_model`` saved; a missing or broken one is an error."""
+    return PipelineModel.load(model_path or f"{default_model_dir(spark, tables_dir)}/model")
 
 
 def score_customers(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """The saved model's churn probability next to each customer's original, unimputed values."""
-    model = load_or_train_churn_model(spark, tables_dir, model_path)
+    model = load_churn_model(spark, tables_dir, model_path)
     c = labelled(spark, tables_dir).drop(L.LABEL)
     return L.score(model, c).select(KEY, "Attrition_Flag", "Avg_Utilization_Ratio", "churn_probability")
 
@@ -101,7 +97,7 @@ def score_customers(spark: SparkSession, tables_dir: str, model_path: str | None
 def score_customer_base(spark: SparkSession, tables_dir: str, model_path: str | None = None,
                         output_path: str | None = None) -> DataFrame:
     """Score every customer, add the risk tier and at-risk flag, and replace the scored table."""
-    model = load_or_train_churn_model(spark, tables_dir, model_path)
+    model = load_churn_model(spark, tables_dir, model_path)
     c = labelled(spark, tables_dir).drop(L.LABEL)
     scored = R.with_risk(L.score(model, c), "churn_probability").select(
         KEY, "Attrition_Flag", "churn_probability", "risk_tier", "at_risk")
@@ -173,7 +169,9 @@ def experiment_sweep(spark: SparkSession, tables_dir: str, log_path: str | None
         done = {(r[0], r[1], r[2], r[3]) for r in collect_bounded(
             spark.read.parquet(log_path).select("ensemble_strategy", "n_trials", "feature_selection",
                                                 "feature_engineering"), 100_000, "finished settings")}
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         done = set()
     folds = make_folds(data)
     for setting in sweep_settings():
@@ -181,7 +179,7 @@ def experiment_sweep(spark: SparkSession, tables_dir: str, log_path: str | None
             continue
         strategy, n_trials, fs, fe = setting
         prep = ChurnPreparation(engineer=bool(fe), excludeFeatures=_selected_out(spark, data) if fs else [])
-        params = tuned_base_params(data, "adaptive", L.COMPACT, int(n_trials), time_budget_per_learner_s)
+        params = tuned_base_params(data, "adaptive", None, int(n_trials), time_budget_per_learner_s)
         preds = L.cross_validated_predictions(data, folds, strategy, params, prep=prep)
         m = collect_bounded(fold_table(preds).agg(*[F.avg(c).alias(c) for c in M.METRICS]), 1, "sweep row")[0]
         row = (strategy, n_trials, fs, fe, None if fs is not None else m["accuracy"], m["roc_auc"], m["pr_auc"],

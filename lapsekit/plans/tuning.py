@@ -14,11 +14,6 @@ from lapsekit.plans.modeling import labelled
 from lapsekit.session import work_path
 from lapsekit.sources.schemas import KEY
 
-# Wall-clock budgets of the boosted-tree searches (seconds); trials proposed later are not run.
-RANDOM_BUDGET_S = 900.0
-ADAPTIVE_BUDGET_S = 900.0
-TUNE_BUDGET_S = 400.0
-
 
 def _setup(spark: SparkSession, tables_dir: str):
     data = labelled(spark, tables_dir)
@@ -58,7 +53,7 @@ def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "best boolean")
 
 
-def random_search(spark: SparkSession, tables_dir: str, time_budget_s: float | None = RANDOM_BUDGET_S) -> DataFrame:
+def random_search(spark: SparkSession, tables_dir: str, time_budget_s: float | None = None) -> DataFrame:
     data, folds = _setup(spark, tables_dir)
     trials, scores = T.search(data, folds, "boosted", "random", 50, seed=42, time_budget_s=time_budget_s)
     _refit(spark, data, "boosted", trials[T.best_index(scores)], "random-search-best")
@@ -67,7 +62,7 @@ def random_search(spark: SparkSession, tables_dir: str, time_budget_s: float | N
 
 
 def adaptive_search(spark: SparkSession, tables_dir: str,
-                    time_budget_s: float | None = ADAPTIVE_BUDGET_S) -> DataFrame:
+                    time_budget_s: float | None = None) -> DataFrame:
     data, folds = _setup(spark, tables_dir)
     trials, scores = T.search(data, folds, "boosted", "adaptive", 50, seed=42, time_budget_s=time_budget_s)
     _refit(spark, data, "boosted", trials[T.best_index(scores)], "adaptive-search-best")
@@ -77,7 +72,7 @@ def adaptive_search(spark: SparkSession, tables_dir: str,
 
 
 def tune_base_learners(spark: SparkSession, tables_dir: str, strategy: str = "adaptive", n_trials: int = 50,
-                       time_budget_s: float | None = TUNE_BUDGET_S, trials_path: str | None = None) -> DataFrame:
+                       time_budget_s: float | None = None, trials_path: str | None = None) -> DataFrame:
     """Tune forest, boosted and leafcapped independently for recall; writes every trial."""
     L._check(strategy, T.STRATEGIES)
     data, folds = _setup(spark, tables_dir)

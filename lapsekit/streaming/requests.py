@@ -15,8 +15,9 @@ from lapsekit.sources.tables import read_table, stream_source_path, table_path
 
 OUTPUT_COLUMNS = ["request_id", KEY, "entered_at", "raw_probability", "probability", "advice_tier"]
 
-# Redelivered copies arrive within minutes; the de-duplication state is kept well beyond that.
-REDELIVERY_WINDOW = "1 hour"
+# Every request id ever seen stays in the state, so it is kept on disk rather than in memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 
 def score_requests(valid: DataFrame, model: PipelineModel) -> DataFrame:
@@ -32,16 +33,14 @@ def start_request_scoring(spark: SparkSession, source_path: str, model: Pipeline
                           quarantine_path: str, checkpoint_path: str, available_now: bool = True):
     """Start the scoring stream.
 
-    Requests are read with a fixed schema; copies of a request id within the
-    redelivery window are dropped (watermark on arrival time, so a late form
-    is never dropped for lateness).  Each micro-batch writes valid scores and
+    Requests are read with a fixed schema.  Copies of a request id are dropped
+    however late they come, and no request is dropped for lateness.  Each micro-batch writes valid scores and
     quarantined requests (with their reason) into a folder named by its batch
     id, overwriting it on a replay, so a restart neither repeats nor loses a
     request.
     """
     stream = (spark.readStream.schema(SCORE_REQUEST_SCHEMA).parquet(source_path)
-              .withWatermark("received_at", REDELIVERY_WINDOW)
-              .dropDuplicatesWithinWatermark(["request_id"]))
+              .dropDuplicates(["request_id"]))
     checked = Q.validate(stream)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -56,7 +55,12 @@ def start_request_scoring(spark: SparkSession, source_path: str, model: Pipeline
 
     writer = checked.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    before = spark.conf.get(STATE_STORE_SETTING)
+    spark.conf.set(STATE_STORE_SETTING, STATE_STORE)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE_SETTING, before)
 
 
 def read_scored(spark: SparkSession, output_path: str) -> DataFrame:
