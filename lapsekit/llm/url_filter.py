@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsekit.session import cut_lineage
+
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
 ORDER = 3  # characters of the longest run, the predicted one included
 WEIGHT = 4.0  # of the next shorter run's estimate, in observed characters
@@ -73,8 +75,8 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     pages = pages.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
     pages = pages.select("page_id", "url", "host", "path", "match.rule", "match.verdict")
     # runs of ORDER characters out of fewer than 40: at most 64,000 rows, whatever the input
-    every = _runs(pages.where("url is not null"), "verdict", "url").groupBy("run").agg(
-        *[F.count(F.when(F.col("verdict") == s, 1)).alias(s) for s in ("allow", "block")])
+    every = cut_lineage(_runs(pages.where("url is not null"), "verdict", "url").groupBy("run").agg(
+        *[F.count(F.when(F.col("verdict") == s, 1)).alias(s) for s in ("allow", "block")]))
     gains = F.broadcast(_model(every))
     urls = pages.where("url is not null").groupBy("url", "verdict").agg(F.count("*").alias("pages"))
     scores = _runs(urls, "url", "verdict", "pages").join(gains, "run").groupBy("url", "verdict", "pages").agg(F.avg("gain").alias("mean"))
