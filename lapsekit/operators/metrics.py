@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsekit.operators.ordering import running_sums
-from lapsekit.operators.small import small_table
+from lapsekit.session import cut_lineage
 
 GROUP = ["run_id", "learner", "fold"]
 METRICS = ["accuracy", "roc_auc", "pr_auc", "f1", "recall", "precision"]
@@ -93,23 +93,22 @@ def classification_report(preds: DataFrame, group: Sequence[str] = GROUP, label:
     )
 
 
-def ranking_metrics(preds: DataFrame, group: Sequence[str] = GROUP, label: str = "label",
-                    prob: str = "probability") -> DataFrame:
-    """Exact ROC AUC (ties count half) and step-wise average precision per group.
+def _by_probability(preds: DataFrame, group: Sequence[str], label: str, prob: str = "probability") -> DataFrame:
+    """Rows, positives and negatives per (group, probability), written once.
 
-    Rows are first counted per (group, probability); a descending running sum
-    over the distinct probabilities then gives, for each threshold, the
-    positives and negatives at or above it.
+    All metrics follow from these counts, so the models behind ``preds`` score each row once.
     """
-    group = list(group)
-    counts = preds.groupBy(*group, F.col(prob).alias("_s")).agg(
+    return cut_lineage(preds.groupBy(*group, F.col(prob).alias("_s")).agg(
+        F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col(label) == 1).alias("_pos"),
         F.count_if(F.col(label) != 1).alias("_neg"),
-    )
-    totals = small_table(counts.groupBy(*group).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N")),
-                         100_000, "evaluation groups")
+    ))
+
+
+def _ranking(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    totals = counts.groupBy(*group).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
     run = running_sums(counts, ["_s"], ["_pos", "_neg"], group, descending=True, prefix="_cum")
-    run = run.join(F.broadcast(totals), group)
+    run = run.join(totals, group)
     neg_below = F.col("_N") - F.col("_cum_neg")
     auc_part = F.col("_pos") * (neg_below + F.lit(0.5) * F.col("_neg"))
     ap_part = F.try_divide(F.col("_pos").cast("double"), F.col("_P").cast("double")) * (
@@ -122,6 +121,17 @@ def ranking_metrics(preds: DataFrame, group: Sequence[str] = GROUP, label: str =
     )
 
 
+def ranking_metrics(preds: DataFrame, group: Sequence[str] = GROUP, label: str = "label",
+                    prob: str = "probability") -> DataFrame:
+    """Exact ROC AUC (ties count half) and step-wise average precision per group.
+
+    Rows are first counted per (group, probability); a descending running sum
+    over the distinct probabilities then gives, for each threshold, the
+    positives and negatives at or above it.
+    """
+    return _ranking(_by_probability(preds, group, label, prob), group)
+
+
 def roc_auc(preds: DataFrame, group: Sequence[str] = GROUP, label: str = "label") -> DataFrame:
     return ranking_metrics(preds, group, label).select(*group, "roc_auc")
 
@@ -133,9 +143,16 @@ def average_precision(preds: DataFrame, group: Sequence[str] = GROUP, label: str
 def fold_metrics(preds: DataFrame, group: Sequence[str] = GROUP, label: str = "label") -> DataFrame:
     """The six evaluation numbers per group; both inputs are one row per group."""
     group = list(group)
-    thr = classification_metrics(preds, group, label)
-    rank = ranking_metrics(preds, group, label)
-    joined = thr.join(rank, group)
+    counts = _by_probability(preds, group, label)
+    above = F.col("_s") > 0.5
+
+    def rows(n: str, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col(n))), F.lit(0))
+
+    cells = counts.groupBy(*group).agg(
+        F.sum("_rows").alias("rows"), rows("_pos", above).alias("tp"), rows("_neg", above).alias("fp"),
+        rows("_neg", ~above).alias("tn"), rows("_pos", ~above).alias("fn"))
+    joined = _threshold_metrics(cells, group).join(_ranking(counts, group), group)
     return joined.select(*group, "accuracy", "roc_auc", F.col("average_precision").alias("pr_auc"),
                          "f1", "recall", "precision")
 

@@ -3,12 +3,12 @@
 Ranks, running totals and exact quantiles need a global order.  A plain
 ``Window.partitionBy(group).orderBy(...)`` sends every row of a group to a
 single task, and one group may hold a large share of all rows.  The helpers
-here use two phases instead:
+here sort in ranges instead:
 
-1. approximate quantiles cut each group's order key into ``buckets``
-   ranges of similar size (a small table, size-checked and broadcast);
-2. per-bucket totals are accumulated into offsets (again small), and a
-   window runs only inside each (group, bucket), adding the bucket's offset.
+1. rows are dealt out in ranges of (group, order key), as many as their number
+   asks for, so a large group spans several ranges;
+2. a window runs only inside each range.  What a group's earlier ranges add up
+   to is added to it.
 
 The result equals a plain window over the whole group, whatever the
 partitioning, as long as the order columns are unique within a group.
@@ -22,26 +22,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsekit.operators.small import collect_bounded, small_table
+from lapsekit.session import cut_lineage
 
-DEFAULT_BUCKETS = 128
-ROWS_PER_BUCKET = 2_000_000
-_ACCURACY = 20000
-MAX_GROUPS = 4096
+ROWS_PER_RANGE = 2_000_000
 
 
-def _renamed(df: DataFrame, cols: Sequence[str], prefix: str) -> DataFrame:
-    return df.select(*[F.col(c).alias(prefix + c) if c in cols else F.col(c) for c in df.columns])
-
-
-def _null_safe_join(big: DataFrame, small: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Left-join a size-checked small table on null-safe equality of ``cols``."""
-    right = _renamed(small, cols, "_r_")
-    cond = None
+def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``cols``, where nulls equal each other; keeps the left side's columns of these names."""
+    right = right.select(*[F.col(c).alias("_r_" + c) if c in cols else F.col(c) for c in right.columns])
+    cond = F.lit(True)
     for c in cols:
-        e = big[c].eqNullSafe(right["_r_" + c])
-        cond = e if cond is None else cond & e
-    return big.join(F.broadcast(right), cond, "left").drop(*["_r_" + c for c in cols])
+        cond = cond & left[c].eqNullSafe(right["_r_" + c])
+    return left.join(right, cond, how).drop(*["_r_" + c for c in cols])
 
 
 def running_sums(
@@ -50,90 +42,38 @@ def running_sums(
     sum_cols: Sequence[str],
     partition_cols: Sequence[str] = (),
     descending: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
     prefix: str = "cum_",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add inclusive running sums of ``sum_cols`` along ``order_cols`` within ``partition_cols``.
 
-    ``order_cols`` must be non-null and unique within a partition group; the
-    first one must be numeric (it drives the bucketing).  ``descending``
-    orders every order column from largest to smallest.  A group is cut into
-    about ``count / rows_per_bucket`` ranges (at most ``buckets``), so small
-    groups cost one window and large ones never sit in a single task.
+    ``order_cols`` must be non-null and unique within a partition group.
+    ``descending`` orders every order column from largest to smallest.  If no
+    group has more than ``rows_per_range`` rows, a plain window does the same
+    work; otherwise rows are dealt out in ranges of about that size.
     """
-    order_cols = list(order_cols)
-    sum_cols = list(sum_cols)
-    part = list(partition_cols)
-    spark = df.sparkSession
-    lead = F.col(order_cols[0]).cast("double")
-    if descending:
-        lead = -lead
-    probs = [i / buckets for i in range(1, buckets)]
-    work = df.withColumn("_lead", lead)
-
-    grouped = work.groupBy(*part) if part else work.groupBy()
-    stats = collect_bounded(
-        grouped.agg(F.count(F.lit(1)).alias("_n"),
-                    F.percentile_approx("_lead", probs, _ACCURACY).cast("array<double>").alias("_q")),
-        MAX_GROUPS, "order groups")
-    plan = []
-    for r in stats:
-        k = max(1, min(buckets, math.ceil(r["_n"] / rows_per_bucket)))
-        q = r["_q"] or []
-        step = buckets / k
-        cuts = [float(q[int(round(i * step)) - 1]) for i in range(1, k)] if k > 1 else []
-        plan.append(([r[c] for c in part], cuts))
-
-    if all(not cuts for _, cuts in plan):
-        work = work.withColumn("_bucket", F.lit(0))
-        order = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
-        within = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return work.select(*[F.col(c) for c in df.columns],
-                           *[F.sum(c).over(within).alias(prefix + c) for c in sum_cols])
-
-    if part:
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name in part)
-        cuts_df = spark.createDataFrame([(*keys, cuts) for keys, cuts in plan], f"{schema}, _bounds array<double>")
-        work = _null_safe_join(work, cuts_df, part)
-        bound_col = F.coalesce(F.col("_bounds"), F.array().cast("array<double>"))
-    else:
-        bound_col = F.array(*[F.lit(v) for v in plan[0][1]]).cast("array<double>") if plan else F.array().cast(
-            "array<double>")
-    work = work.withColumn("_bucket", F.size(F.filter(bound_col, lambda b: b < F.col("_lead"))))
-    if part:
-        work = work.drop("_bounds")
-
-    totals = collect_bounded(
-        work.groupBy(*part, "_bucket").agg(*[F.sum(c).alias(c) for c in sum_cols]),
-        MAX_GROUPS * buckets, "bucket totals")
-    running: dict[tuple, list] = {}
-    offsets = []
-    for r in sorted(totals, key=lambda r: ([repr(r[c]) for c in part], r["_bucket"])):
-        g = tuple(r[c] for c in part)
-        acc = running.setdefault(g, [0] * len(sum_cols))
-        offsets.append((*g, r["_bucket"], *acc))
-        running[g] = [a + (r[c] or 0) for a, c in zip(acc, sum_cols)]
-    types = {f.name: f.dataType.simpleString() for f in work.schema.fields}
-    sum_types = {c: ("double" if types[c] in ("double", "float") else "bigint") for c in sum_cols}
-    off_schema = ", ".join([f"`{c}` {types[c]}" for c in part] + ["_bucket int"]
-                           + [f"`_off_{c}` {sum_types[c]}" for c in sum_cols])
-    off_df = spark.createDataFrame(
-        [(*o[: len(part) + 1], *[float(v) if sum_types[c] == "double" else int(v)
-                                  for v, c in zip(o[len(part) + 1:], sum_cols)]) for o in offsets],
-        off_schema)
-    work = _null_safe_join(work, off_df, part + ["_bucket"])
-
+    part, sum_cols = list(partition_cols), list(sum_cols)
     order = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
-    within = (
-        Window.partitionBy(*part, "_bucket")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return work.select(
-        *[F.col(c) for c in df.columns],
-        *[(F.col("_off_" + c) + F.sum(c).over(within)).alias(prefix + c) for c in sum_cols],
-    )
+
+    def so_far(*keys: str) -> Window:
+        return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    largest, total = df.groupBy(*part).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n"), F.sum("n")).first()
+    if (largest or 0) <= rows_per_range:
+        return df.select("*", *[F.sum(c).over(so_far(*part)).alias(prefix + c) for c in sum_cols])
+
+    ranges = math.ceil(total / rows_per_range)
+    # written once, as the bounds of the ranges are sampled anew each time they are asked for
+    work = cut_lineage(df.repartitionByRange(ranges, *[F.col(c) for c in part], *order).withColumn("_range", F.spark_partition_id()))
+    before = Window.partitionBy(*part).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = work.groupBy(*part, "_range").agg(*[F.sum(c).alias(c) for c in sum_cols]).select(
+        *part, "_range", F.count("_range").over(before).alias("_ranges"),
+        *[F.sum(c).over(before).alias("_off_" + c) for c in sum_cols])
+    # a range goes on with one group at most, so there are fewer such rows than ranges
+    earlier = earlier.where("_ranges > 0").drop("_ranges")
+    work = null_safe_join(work, earlier, [*part, "_range"], "left")
+    return work.select(*df.columns, *[
+        (F.coalesce("_off_" + c, F.lit(0)) + F.sum(c).over(so_far(*part, "_range"))).alias(prefix + c) for c in sum_cols])
 
 
 def positions(
@@ -142,13 +82,11 @@ def positions(
     partition_cols: Sequence[str] = (),
     name: str = "position",
     descending: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """1-based row number along unique ``order_cols`` within ``partition_cols``."""
     tmp = df.withColumn("_one", F.lit(1).cast("long"))
-    out = running_sums(tmp, order_cols, ["_one"], partition_cols, descending, buckets, prefix="_pos",
-                       rows_per_bucket=rows_per_bucket)
+    out = running_sums(tmp, order_cols, ["_one"], partition_cols, descending, "_pos", rows_per_range)
     return out.withColumnRenamed("_pos_one", name).drop("_one")
 
 
@@ -173,8 +111,7 @@ def exact_quantiles(
     group_cols: Sequence[str],
     value_col: str,
     probs: dict[str, float],
-    buckets: int = DEFAULT_BUCKETS,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_range: int = ROWS_PER_RANGE,
     counted: bool = False,
     count_col: str = "_c",
 ) -> DataFrame:
@@ -192,12 +129,10 @@ def exact_quantiles(
     counts = values if counted else value_counts(values, group_cols, value_col, count_col)
     if count_col != "_c":
         counts = counts.withColumnRenamed(count_col, "_c")
-    ranked = running_sums(counts, [value_col], ["_c"], group_cols, buckets=buckets, prefix="_cum",
-                          rows_per_bucket=rows_per_bucket)
+    ranked = running_sums(counts, [value_col], ["_c"], group_cols, prefix="_cum", rows_per_range=rows_per_range)
     # Group sizes come from the counts, so the ranking runs once, for the pick below.
     sizes = counts.groupBy(*group_cols).agg(F.sum("_c").alias("n"))
-    sizes = small_table(sizes, MAX_GROUPS, "quantile groups")
-    ranked = _null_safe_join(ranked, sizes, group_cols)
+    ranked = null_safe_join(ranked, sizes, group_cols)
     lo = F.col("_cum_c") - F.col("_c")
     hi = F.col("_cum_c") - F.lit(1)
     aggs = [F.first("n").alias("n")]

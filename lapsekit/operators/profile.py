@@ -17,10 +17,9 @@ from pyspark.sql import types as T
 
 from lapsekit.functions.labels import churn_label
 from lapsekit.functions.stats import safe_corr, student_t_two_sided_p
-from pyspark import StorageLevel
-
 from lapsekit.operators.ordering import exact_quantiles, value_counts
 from lapsekit.operators.small import one_row, small_table
+from lapsekit.session import cut_lineage
 from lapsekit.sources.schemas import (
     CATEGORICAL,
     COMPARED_VARIABLES,
@@ -240,12 +239,12 @@ def _long_numeric(df: DataFrame, columns: Sequence[str], name: str = "column", e
 def iqr_outliers(customers: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES, whisker: float = 1.5) -> DataFrame:
     """Exact quartiles, 1.5 x IQR fences and outlier counts for every numeric column.
 
-    The customers are scanned into (column, value, rows) counts, cached;
+    The customers are scanned into (column, value, rows) counts, written once;
     quartiles, fences and outlier counts come from that table, and the
     moments from one plain aggregate over the values.
     """
     long = _long_numeric(customers, columns)
-    counts = value_counts(long, ["column"], "value", "c").persist(StorageLevel.MEMORY_AND_DISK)
+    counts = cut_lineage(value_counts(long, ["column"], "value", "c"))
     quants = exact_quantiles(counts, ["column"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75},
                              counted=True, count_col="c")
     iqr = F.col("q3") - F.col("q1")
@@ -321,7 +320,7 @@ def box_stats_by_group(labelled: DataFrame, variables: Sequence[str] = COMPARED_
     )
     long = by_class.unionByName(by_gender)
     keys = ["variable", "group_column", "group"]
-    counts = value_counts(long, keys, "value", "c").persist(StorageLevel.MEMORY_AND_DISK)
+    counts = cut_lineage(value_counts(long, keys, "value", "c"))
     quants = exact_quantiles(counts, keys, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75},
                              counted=True, count_col="c")
     iqr = F.col("q3") - F.col("q1")

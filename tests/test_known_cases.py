@@ -140,6 +140,22 @@ def test_ranking_metrics_single_class_is_null(spark):
     assert r.roc_auc is None and r.average_precision is None
 
 
+def test_thousands_of_groups_are_evaluated(spark):
+    preds = spark.range(15_000).selectExpr(
+        "1L run_id", "'m' learner", "cast(id % 5000 as int) fold", "cast(id >= 10000 as int) label", "id / 15000 probability")
+    rows = M.fold_metrics(preds).collect()
+    assert len(rows) == 5000 and all(r.roc_auc == 1 and r.pr_auc == 1 for r in rows)
+
+
+def test_fold_metrics_agree_with_row_counts(spark):
+    # made-up predictions with ties, missing labels and missing probabilities
+    rows = [(1, "m", i % 3, None if i % 17 == 0 else i % 2, None if i % 13 == 0 else (i * 7 % 10) / 10) for i in range(300)]
+    preds = spark.createDataFrame(rows, "run_id long, learner string, fold int, label int, probability double")
+    names = ["fold", "accuracy", "precision", "recall", "f1"]
+    got = M.fold_metrics(preds.where("probability is not null")).select(names).orderBy("fold").collect()
+    assert got == M.classification_metrics(preds.where("probability is not null")).select(names).orderBy("fold").collect()
+
+
 def test_cv_summary_population_std(spark):
     df = spark.createDataFrame([(1, "m", 0, 0.8), (1, "m", 1, 1.0)], "run_id long, learner string, fold int, f1 double")
     r = M.cv_summary(df, names=["f1"]).collect()[0]
@@ -205,10 +221,10 @@ def test_percent_rounding_uses_the_stored_value(spark):
     assert got == [f"{v * 100:.1f}%" for v in vals]
 
 
-def test_running_sums_match_a_plain_window_with_many_buckets(spark):
+def test_running_sums_match_a_plain_window_with_many_ranges(spark):
     rows = [(["a", "b", None][i % 3], i * 7 % 1000, i % 5) for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, k long, x long").repartition(7)
-    got = running_sums(df, ["k"], ["x"], ["g"], rows_per_bucket=50).collect()
+    got = running_sums(df, ["k"], ["x"], ["g"], rows_per_range=50).collect()
     w = Window.partitionBy("g").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("*", F.sum("x").over(w).alias("cum_x")).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
@@ -217,7 +233,7 @@ def test_running_sums_match_a_plain_window_with_many_buckets(spark):
 def test_exact_quantiles_match_percentile(spark):
     rows = [(i % 2, float((i * 37) % 101)) for i in range(2001)]
     df = spark.createDataFrame(rows, "g int, v double")
-    got = exact_quantiles(df, ["g"], "v", {"q1": 0.25, "q3": 0.75}, rows_per_bucket=30).collect()
+    got = exact_quantiles(df, ["g"], "v", {"q1": 0.25, "q3": 0.75}, rows_per_range=30).collect()
     want = df.groupBy("g").agg(F.count("v").alias("n"), F.percentile("v", 0.25).alias("q1"),
                                F.percentile("v", 0.75).alias("q3")).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
