@@ -190,32 +190,24 @@ def weight_expr(kind: str, counts: dict[int, int]):
 ROWS_PER_PARTITION = 100_000
 
 
-def _persisted(df: DataFrame, rows: int | None = None, shared: bool = False) -> DataFrame:
-    """Cache training rows for iterative fits in about rows / ROWS_PER_PARTITION partitions.
+def placed(train: DataFrame, rows: int) -> DataFrame:
+    """Training rows in a fixed order, ROWS_PER_PARTITION or so in each partition.
 
-    Large inputs are spread to at least that many tasks.  When several fits
-    run side by side (``shared``), small inputs are also packed into that
-    many partitions, so concurrent fits do not queue near-empty tasks for
-    the same executor slots.
+    Trees sample rows by their place in a partition.  Here a row's place follows from its
+    values, so the same rows and seed give the same model, however the input was partitioned.
     """
-    if rows is not None:
-        target = max(1, math.ceil(rows / ROWS_PER_PARTITION))
-        current = df.rdd.getNumPartitions()
-        if target > current:
-            df = df.repartition(target)
-        elif shared and target < current:
-            df = df.coalesce(target)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    place = F.xxhash64(*sorted(train.columns))
+    return train.repartition(max(1, math.ceil(rows / ROWS_PER_PARTITION)), place).sortWithinPartitions(place)
 
 
 def fit_learner(train: DataFrame, kind: str, params: dict | None = None, seed: int = SEED,
-                prep: ChurnPreparation | None = None, prefix: str = "", shared: bool = False) -> PipelineModel:
+                prep: ChurnPreparation | None = None, prefix: str = "") -> PipelineModel:
     """Fit preparation and one learner on ``train`` (which holds raw columns and ``label``)."""
     prep_model = (prep or ChurnPreparation()).fit(train)
     counts = class_counts(train)
     wexpr, wsum = weight_expr(WEIGHTING.get(kind, "none"), counts)
-    data = _persisted(prep_model.transform(train).select(FEATURES, F.col(LABEL).cast("double").alias(LABEL),
-                                                          wexpr.alias(WEIGHT)), sum(counts.values()), shared)
+    data = prep_model.transform(placed(train, sum(counts.values()))).select(
+        FEATURES, F.col(LABEL).cast("double").alias(LABEL), wexpr.alias(WEIGHT)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clf = classifier(kind, params, prefix, seed, weighted=WEIGHTING.get(kind, "none") != "none",
                          sum_weight=wsum).fit(data)
@@ -226,10 +218,10 @@ def fit_learner(train: DataFrame, kind: str, params: dict | None = None, seed: i
 
 
 def _fit_many(train: DataFrame, prep_model: ChurnPreparationModel, kinds: Sequence[str],
-              params: dict[str, dict] | None, seed: int, parallelism: int, shared: bool = False) -> list:
+              params: dict[str, dict] | None, seed: int, parallelism: int) -> list:
     counts = class_counts(train)
-    base = _persisted(prep_model.transform(train).select(FEATURES, F.col(LABEL).cast("double").alias(LABEL)),
-                      sum(counts.values()), shared=shared or parallelism > 1)
+    base = prep_model.transform(placed(train, sum(counts.values()))).select(
+        FEATURES, F.col(LABEL).cast("double").alias(LABEL)).persist(StorageLevel.MEMORY_AND_DISK)
 
     def one(kind):
         wkind = WEIGHTING.get(kind, "none")
@@ -308,7 +300,7 @@ def out_of_fold_scores(train: DataFrame, folds: DataFrame, kinds: Sequence[str]
 
     def one(i, kind):
         part = data.where(F.col("fold") != i)
-        return _fit_many(part, prep_of[i], [kind], params, seed, parallelism=1, shared=parallelism > 1)[0]
+        return _fit_many(part, prep_of[i], [kind], params, seed, parallelism=1)[0]
 
     jobs = [(i, k) for i in fold_ids for k in kinds]
     models = run_parallel([lambda i=i, k=k: one(i, k) for i, k in jobs], parallelism)
@@ -370,8 +362,7 @@ def fit_model(train: DataFrame, strategy: str, folds: DataFrame | None = None, p
     if strategy in ("voting", "hard_voting"):
         return fit_voting(train, voting="soft" if strategy == "voting" else "hard", params=params, seed=seed,
                           prep=prep)
-    return fit_learner(train, strategy, (params or {}).get(strategy), seed, prep=_prep(prep),
-                       shared=parallelism > 1)
+    return fit_learner(train, strategy, (params or {}).get(strategy), seed, prep=_prep(prep))
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -421,8 +412,8 @@ def fit_plain(train: DataFrame, inputs: Sequence[str], kind: str, params: dict,
     fv = FeatureVector(inputCols=list(inputs), advice=advice, missing=missing)
     counts = class_counts(train)
     wexpr, wsum = weight_expr(weighting, counts)
-    data = _persisted(fv.transform(train).select(FEATURES, F.col(LABEL).cast("double").alias(LABEL),
-                                                 wexpr.alias(WEIGHT)), sum(counts.values()))
+    data = fv.transform(placed(train, sum(counts.values()))).select(
+        FEATURES, F.col(LABEL).cast("double").alias(LABEL), wexpr.alias(WEIGHT)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clf = classifier(kind, params, "", seed, weighted=weighting != "none", sum_weight=wsum).fit(data)
     finally:

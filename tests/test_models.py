@@ -50,6 +50,12 @@ def test_learner_probabilities_and_persistence(spark, labelled):
     assert _probs(PipelineModel.load(path), labelled) == probs
 
 
+@pytest.mark.parametrize("kind", ["forest", "boosted"])
+def test_a_refit_does_not_depend_on_partitioning(spark, labelled, kind):
+    first, second = [_probs(L.fit_learner(labelled.repartition(n, "Customer_Age"), kind, TINY[kind]), labelled) for n in (2, 7)]
+    assert first == pytest.approx(second, abs=1e-9)
+
+
 def test_a_customer_scores_the_same_alone(spark, labelled):
     model = L.fit_learner(labelled, "logistic", TINY["logistic"])
     batch = _probs(model, labelled)
