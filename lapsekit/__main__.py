@@ -12,6 +12,7 @@ import sys
 from lapsekit.plans import (
     evaluation,
     experiments,
+    exports,
     modeling,
     preparation,
     profiling,
@@ -23,7 +24,7 @@ from lapsekit.plans import (
 from lapsekit.session import local_session
 from lapsekit.streaming import campaigns, requests as stream_requests
 
-MODULES = [profiling, preparation, evaluation, experiments, retention, requests, modeling, training, tuning,
+MODULES = [profiling, preparation, evaluation, experiments, exports, retention, requests, modeling, training, tuning,
            campaigns, stream_requests]
 
 

@@ -121,6 +121,35 @@ def _ranking(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def _digits(part: Column, whole: Column, n: int = 3) -> list[Column]:
+    """The first digits of ``part / whole`` to the base 2**30, which tell fractions apart that doubles can't."""
+    found, base = [], F.lit(1 << 30)
+    for _ in range(n):
+        found.append(F.floor((part * base - F.pmod(part * base, whole)) / whole))
+        part = F.pmod(part * base, whole)
+    return found
+
+
+def best_threshold(preds: DataFrame, group: Sequence[str] = GROUP, label: str = "label", prob: str = "probability") -> DataFrame:
+    """The cut-off with the best F2 score per group, if rows at or above it are flagged; ties go to the higher one.
+
+    ``default_f2`` is the score of the usual rule, a probability above 0.5.
+    """
+    counts = _by_probability(preds.where(F.col(prob).isNotNull()), group, label, prob)
+    totals = counts.groupBy(*group).agg(F.sum("_pos").alias("_P"))
+    run = running_sums(counts, ["_s"], ["_pos", "_rows"], group, descending=True, prefix="_cum").join(totals, group)
+    hits, flagged = F.col("_cum_pos"), F.col("_cum_rows")
+    whole = 4 * F.col("_P") + flagged  # 5 TP + 4 FN + FP
+    f2 = 5.0 * hits / whole
+    usual = F.max(F.when(F.col("_s") > 0.5, F.struct(flagged, f2.alias("f2"))))["f2"]
+    best = run.groupBy(*group).agg(
+        F.max_by(F.struct(F.col("_s").alias("threshold"), flagged.alias("flagged"), _div(hits, flagged).alias("precision"),
+                          _div(hits, F.col("_P")).alias("recall"), f2.alias("f2")),
+                 F.struct(*_digits(hits, whole), F.col("_s"))).alias("best"),
+        F.coalesce(usual, F.lit(0.0)).alias("default_f2"))
+    return best.select(*group, "best.*", "default_f2")
+
+
 def ranking_metrics(preds: DataFrame, group: Sequence[str] = GROUP, label: str = "label",
                     prob: str = "probability") -> DataFrame:
     """Exact ROC AUC (ties count half) and step-wise average precision per group.

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from lapsekit.functions import advice as A
 from lapsekit.functions import scores as S
 from lapsekit.functions.formatting import percent_one_decimal
+from lapsekit.functions.labels import churn_label
 from lapsekit.operators.ordering import positions
 from lapsekit.operators.small import collect_bounded, small_table
+from lapsekit.session import cut_lineage
 from lapsekit.sources.schemas import KEY, MESSAGE_LOG_SCHEMA
 
 PLACEHOLDER = "[customer name]"
@@ -61,6 +63,22 @@ def page(df: DataFrame, page_number: int, page_size: int = 2000, key: str = KEY)
     return ranked.where(F.col("position").between(lo, hi)).withColumn("page", F.lit(p).cast("int"))
 
 
+def risk_segments(scored: DataFrame, prob: str, by: tuple[str, ...] = ("Card_Category", "Income_Category"), parts: int = 10,
+                  key: str = KEY) -> DataFrame:
+    """Sizes, churn and probability range per decile of falling probability and per level of ``by``.
+
+    Ties go to the smaller key.  Deciles differ by one customer at most, and larger ones come first.
+    """
+    rows = cut_lineage(scored.select(key, *by, prob, churn_label().alias("label"), (-F.col(prob)).alias("_falling")))
+    ranked = positions(rows, ["_falling", key])
+    small, larger = divmod(rows.count(), parts)
+    place, ahead = F.col("position") - 1, larger * (small + 1)
+    decile = F.when(place < ahead, F.floor(place / (small + 1))).otherwise(larger + F.floor((place - ahead) / max(small, 1)))
+    return ranked.groupBy((decile + 1).cast("int").alias("decile"), *by).agg(
+        F.count("*").alias("customers"), F.sum("label").cast("long").alias("churned"), F.avg("label").alias("churn_rate"),
+        F.min(prob).alias("min_probability"), F.max(prob).alias("max_probability"))
+
+
 def with_advice(df: DataFrame, prob: str, rescale: bool = True) -> DataFrame:
     q = S.rescale_probability(F.col(prob)) if rescale else S.no_nan(F.col(prob))
     return df.withColumn("q", q).withColumn("advice_tier", S.advice_tier(F.col("q")))

@@ -46,6 +46,11 @@ def best_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.best_fold(M.fold_metrics(fold_predictions(spark, tables_dir)))
 
 
+def choose_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability cut-off with the best F2 score per run and learner, over all folds."""
+    return M.best_threshold(fold_predictions(spark, tables_dir), ["run_id", "learner"])
+
+
 def soft_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.soft_vote(fold_predictions(spark, tables_dir), VOTE_WEIGHTS)
 
@@ -211,3 +216,15 @@ SELECT label, CAST(count AS BIGINT) AS count, n / (2.0 * count) AS balanced_weig
        CASE WHEN label = 1 THEN coalesce(neg, 0) / pos ELSE 1.0 END AS boost_weight
 FROM c, t
 """
+
+CHOOSE_THRESHOLD_SQL = """
+WITH c AS (SELECT run_id, learner, probability AS t, COUNT(*) AS n, COUNT(*) FILTER (WHERE label = 1) AS pos
+           FROM fold_predictions GROUP BY run_id, learner, probability),
+r AS (SELECT run_id, learner, t, CAST(SUM(n) OVER w AS BIGINT) AS flagged, SUM(pos) OVER w AS tp, SUM(pos) OVER (PARTITION BY run_id, learner) AS p
+      FROM c WINDOW w AS (PARTITION BY run_id, learner ORDER BY t DESC)),
+f AS (SELECT *, CAST(5 * tp AS DOUBLE) / (4 * p + flagged) AS f2 FROM r)
+SELECT run_id, learner, t AS threshold, flagged, CAST(tp AS DOUBLE) / flagged AS precision,
+       CASE WHEN p > 0 THEN CAST(tp AS DOUBLE) / p ELSE 0 END AS recall, f2,
+       COALESCE((SELECT arg_min(g.f2, g.t) FROM f g WHERE g.run_id = f.run_id AND g.learner = f.learner AND g.t > 0.5), 0) AS default_f2
+FROM f QUALIFY row_number() OVER (PARTITION BY run_id, learner ORDER BY f2 DESC, t DESC) = 1
+"""

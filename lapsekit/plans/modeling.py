@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.functions import scores as S
+from lapsekit.functions.advice import action_plan, feedback
 from lapsekit.functions.labels import churn_label
 from lapsekit.operators import learners as L
 from lapsekit.operators.prepare import ChurnPreparation
 from lapsekit.operators.selection import top_importances
 from lapsekit.operators.split import random_holdout, stratified_kfold
+from lapsekit.plans.requests import checked_requests
 from lapsekit.session import work_path
 from lapsekit.sources.schemas import KEY, NUMERIC_FEATURES
 from lapsekit.sources.tables import customers
@@ -56,22 +58,37 @@ def train_advice_model(spark: SparkSession, tables_dir: str, model_path: str | N
                                      F.col("churn_probability").alias("probability"))
 
 
-def customer_advice(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Advice for every customer: rescaled probability, tier, feedback notes and actions."""
-    c = labelled(spark, tables_dir)
-    model = fit_advice_model(c)
-    scored = model.transform(c)
+def _advise(scored: DataFrame, *keys: str) -> DataFrame:
+    """Rescaled probability, tier, feedback notes and actions from the advice model's probability."""
     raw = F.col("churn_probability")
     prob = F.lit(0.15) + F.lit(0.7) * raw
     tier = S.advice_tier(prob)
-    from lapsekit.functions.advice import action_plan, feedback
+    return scored.select(*keys, raw.alias("raw_probability"), prob.alias("probability"), tier.alias("advice_tier"),
+                         feedback(tier).alias("feedback"), action_plan(tier).alias("actions"))
+
 
-    out = scored.select(KEY, raw.alias("raw_probability"), prob.alias("probability"), tier.alias("advice_tier"),
-                        feedback(tier).alias("feedback"), action_plan(tier).alias("actions"))
+def customer_advice(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Advice for every customer: rescaled probability, tier, feedback notes and actions."""
+    c = labelled(spark, tables_dir)
+    out = _advise(fit_advice_model(c).transform(c), KEY)
     out.write.mode("overwrite").parquet(output_path or work_path(spark, "customer-advice"))
     return out
 
 
+def new_customer_advice(spark: SparkSession, tables_dir: str, output_path: str | None = None,
+                        quarantine_path: str | None = None, model: PipelineModel | None = None) -> DataFrame:
+    """Advice for every valid scoring request, from the request's own inputs.
+
+    Invalid requests go to the quarantine table with their reason; the advice is written and read back.
+    """
+    checked = checked_requests(spark, tables_dir)
+    checked.where("not valid").write.mode("overwrite").parquet(quarantine_path or work_path(spark, "request-quarantine"))
+    model = model or fit_advice_model(labelled(spark, tables_dir))
+    path = output_path or work_path(spark, "request-advice")
+    _advise(model.transform(checked.where("valid")), "request_id", KEY).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _numeric_zero_filled(c: DataFrame) -> DataFrame:
     return c.select(KEY, L.LABEL, *[F.coalesce(F.nanvl(F.col(x).cast("double"), F.lit(None).cast("double")),
                                                F.lit(0.0)).alias(x) for x in NUMERIC_FEATURES])

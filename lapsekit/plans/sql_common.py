@@ -14,10 +14,14 @@ def _clean_column(field: T.StructField) -> str:
     return field.name
 
 
-# One row per customer key, NaN read as NULL, plus the 0/1 churn label.
-CLEAN_CUSTOMERS_CTE = (
-    "customers AS (SELECT "
-    + ", ".join(_clean_column(f) for f in CUSTOMER_SCHEMA.fields)
-    + ", CAST(CASE WHEN Attrition_Flag = 'Attrited Customer' THEN 1 ELSE 0 END AS INTEGER) AS Attrition_Binary"
-    + " FROM (SELECT DISTINCT ON (CLIENTNUM) * FROM card_customers ORDER BY CLIENTNUM))"
-)
+def clean_customers_sql(table: str, name: str) -> str:
+    """One row per customer key, NaN read as NULL, plus the 0/1 churn label."""
+    return (
+        f"{name} AS (SELECT "
+        + ", ".join(_clean_column(f) for f in CUSTOMER_SCHEMA.fields)
+        + ", CAST(CASE WHEN Attrition_Flag = 'Attrited Customer' THEN 1 ELSE 0 END AS INTEGER) AS Attrition_Binary"
+        + f" FROM (SELECT DISTINCT ON (CLIENTNUM) * FROM {table} ORDER BY CLIENTNUM))"
+    )
+
+
+CLEAN_CUSTOMERS_CTE = clean_customers_sql("card_customers", "customers")

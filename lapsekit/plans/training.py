@@ -87,25 +87,31 @@ def load_churn_model(spark: SparkSession, tables_dir: str, model_path: str | Non
     return PipelineModel.load(model_path or f"{default_model_dir(spark, tables_dir)}/model")
 
 
+def scored_customers(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each customer's original, unimputed values with the saved model's churn probability."""
+    return L.score(load_churn_model(spark, tables_dir, model_path), labelled(spark, tables_dir).drop(L.LABEL))
+
+
 def score_customers(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """The saved model's churn probability next to each customer's original, unimputed values."""
-    model = load_churn_model(spark, tables_dir, model_path)
-    c = labelled(spark, tables_dir).drop(L.LABEL)
-    return L.score(model, c).select(KEY, "Attrition_Flag", "Avg_Utilization_Ratio", "churn_probability")
+    return scored_customers(spark, tables_dir, model_path).select(KEY, "Attrition_Flag", "Avg_Utilization_Ratio", "churn_probability")
 
 
 def score_customer_base(spark: SparkSession, tables_dir: str, model_path: str | None = None,
                         output_path: str | None = None) -> DataFrame:
     """Score every customer, add the risk tier and at-risk flag, and replace the scored table."""
-    model = load_churn_model(spark, tables_dir, model_path)
-    c = labelled(spark, tables_dir).drop(L.LABEL)
-    scored = R.with_risk(L.score(model, c), "churn_probability").select(
+    scored = R.with_risk(scored_customers(spark, tables_dir, model_path), "churn_probability").select(
         KEY, "Attrition_Flag", "churn_probability", "risk_tier", "at_risk")
     path = output_path or work_path(spark, "scored-customers")
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def customer_risk_segments(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Customers and churn rate per decile of the saved model's probability, card grade and income band."""
+    return R.risk_segments(scored_customers(spark, tables_dir, model_path), "churn_probability")
+
+
 def compare_learners(spark: SparkSession, tables_dir: str, learners=COMPARED, keep: int = 3) -> DataFrame:
     """Mean fold metrics of each learner on shared stratified folds; the best ``keep`` by ROC AUC are selected."""
     data = labelled(spark, tables_dir)

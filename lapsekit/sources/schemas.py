@@ -94,6 +94,9 @@ CUSTOMER_SCHEMA = _struct(
     ]
 )
 
+# A later export has the same columns and says when it was taken.
+NEWER_CUSTOMER_SCHEMA = T.StructType([*CUSTOMER_SCHEMA.fields, T.StructField("exported_at", T.TimestampNTZType(), True)])
+
 SCORE_REQUEST_SCHEMA = _struct(
     [
         ("request_id", _L),
@@ -153,6 +156,7 @@ FOLD_PREDICTION_SCHEMA = _struct(
 
 TABLE_SCHEMAS = {
     "card_customers": CUSTOMER_SCHEMA,
+    "newer_customers": NEWER_CUSTOMER_SCHEMA,
     "score_requests": SCORE_REQUEST_SCHEMA,
     "campaign_messages": MESSAGE_LOG_SCHEMA,
     "message_templates": TEMPLATE_SCHEMA,

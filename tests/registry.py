@@ -1,9 +1,9 @@
 """The library's table jobs that have a reference SQL statement, gathered for the tests."""
 
-from lapsekit.plans import evaluation, experiments, preparation, profiling, requests, retention
+from lapsekit.plans import evaluation, experiments, exports, preparation, profiling, requests, retention
 from lapsekit.streaming import campaigns
 
-MODULES = [profiling, preparation, evaluation, experiments, retention, requests, campaigns]
+MODULES = [profiling, preparation, evaluation, experiments, retention, requests, exports, campaigns]
 
 
 def jobs_with_sql():
