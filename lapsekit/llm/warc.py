@@ -8,6 +8,9 @@ candidates that a chain of successors reaches from the start of the file are rec
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +18,9 @@ from lapsekit.session import cut_lineage
 
 MARK = "WARC/1."
 BREAK = "\r\n\r\n"
+SENT = 1_000_000  # digests sent to all tasks, at most; about 100 MB
+PARTS = "file string, offset long, at long, begin long, size long, data binary, whole boolean"
+PARTS_ARROW = pa.schema([("file", pa.string()), *[(name, pa.int64()) for name in ("offset", "at", "begin", "size")], ("data", pa.binary()), ("whole", pa.bool_())])
 HEX32, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -29,20 +35,24 @@ def _header(*fields: tuple[str, Column]) -> Column:
     return F.concat(*[F.concat(F.lit(f"\r\n{name}: "), value) for name, value in fields])
 
 
-def write_warc(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> None:
+def write_warc(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z", sent: int = SENT) -> None:
     """Write one record per page (``page_id, url, html``) below ``path``.
 
     Of the pages with equal payloads of at least ``least_bytes`` bytes, the one with the
     largest id is a response; the others are revisits, which refer to it and leave out the
     payload.  A null html is an empty payload, a null url an empty address.  Control characters and blanks of
     an address are percent-encoded.  Further columns are ignored.
+
+    If no more than ``sent`` payloads have copies, their digests go to all tasks and the
+    payloads stay where they are; otherwise the payloads are shuffled to the digests.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(
         "page_id", F.regexp_replace(F.coalesce("url", F.lit("")), "[\\x00-\\x20\\x7F]", "%20").alias("url"),
         html.alias("html"), F.octet_length(html).alias("size"), base32_sha1(html.cast("binary")).alias("digest"))
-    kept = rows.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("kept"))
-    rows = rows.join(kept, "digest", "left").withColumn("revisit", F.coalesce(F.col("kept") != F.col("page_id"), F.lit(False)))
+    copied = cut_lineage(rows.where(F.col("size") >= least_bytes).groupBy("digest").agg(
+        F.max("page_id").alias("kept"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
+    rows = rows.join(F.broadcast(copied) if copied.count() <= sent else copied, "digest", "left").withColumn("revisit", F.coalesce(F.col("kept") != F.col("page_id"), F.lit(False)))
     name = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
     block = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size").cast("string"),
@@ -60,23 +70,31 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "1
     rows.withColumn("block", block).select(record.alias("value")).write.option("lineSep", BREAK).text(path)
 
 
-def _candidates(spark: SparkSession, path: str) -> DataFrame:
-    """``file, offset, successor, head, rest``: a row for each mark, with what follows it up to the next."""
-    lines = spark.read.option("lineSep", MARK).text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"), F.substring_index("value", BREAK, 1).alias("head"),
-        F.col("value").cast("binary").alias("rest"))
-    lines = cut_lineage(lines.withColumn("bytes", F.octet_length("rest") + len(MARK)))
-    # offsets: what the file's earlier blocks hold, and the block's earlier lines
-    blocks = lines.groupBy("file", "block").agg(F.sum("bytes").alias("bytes"))
-    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("file", "block", F.coalesce(F.sum("bytes").over(before("file").orderBy("block")), F.lit(0)).alias("base"))
-    places = lines.select("file", "block", "line", F.coalesce(F.sum("bytes").over(before("file", "block").orderBy("line")), F.lit(0)).alias("within"))
-    places = places.join(blocks, ["file", "block"]).select("line", (F.col("base") + F.col("within") - len(MARK)).alias("offset"))
-    length = F.regexp_extract("head", "(?im)^Content-Length:[ \\t]*(\\d{1,18})[ \\t]*\\r?$", 1)
-    successor = F.col("offset") + len(MARK) + F.octet_length("head") + len(BREAK) + F.expr("try_cast(length as long)") + len(BREAK)
-    return lines.join(places, "line").where("offset >= 0").withColumn("length", length).select(
-        "file", "offset", successor.alias("successor"), "head", "rest")
+def _stretches(spark: SparkSession, path: str) -> DataFrame:
+    """What lies from mark to mark, in the order of the files, as ``rest``.
+
+    ``file`` is a hash of the file's path, ``bytes`` the size with one mark, ``begin`` where the block would begin if the mark
+    before it opens a record, and ``size`` the length that the header would state.
+    """
+    head = F.substring_index("value", BREAK, 1)
+    size = F.regexp_extract(head, "(?im)^Content-Length:[ \\t]*(\\d{1,18})[ \\t]*\\r?$", 1)
+    return spark.read.option("lineSep", MARK).text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        (F.octet_length("value") + len(MARK)).cast("long").alias("bytes"),
+        (F.octet_length(head) + len(MARK) + len(BREAK)).cast("long").alias("begin"),
+        size.try_cast("long").alias("size"), F.col("value").cast("binary").alias("rest"))
+
+
+def _within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each stretch how far it lies behind the first one that its task read from the same split of a file."""
+    split, at = None, 0
+    for batch in batches:
+        places = []
+        for own, size in zip(zip(batch["file"].to_pylist(), batch["start"].to_pylist()), batch["bytes"].to_pylist()):
+            split, at = own, at if own == split else 0
+            places.append(at)
+            at += size
+        yield batch.append_column("within", pa.array(places, pa.int64()))
 
 
 def _reached(marks: DataFrame) -> DataFrame:
@@ -104,28 +122,77 @@ def _reached(marks: DataFrame) -> DataFrame:
     return marks.join(reached.withColumnRenamed("at", "run"), ["file", "run"]).select("file", "offset", "successor")
 
 
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow each split's chain from its first record, and put together payloads that quote the mark.
+
+    A record that goes on in the next split comes in parts, which aren't ``whole``.
+    """
+    split, at, following, owner, held, need = None, 0, None, None, None, None
+    mark, names = MARK.encode(), [x.split()[0] for x in PARTS.split(", ")]
+
+    def part(whole: bool) -> dict:
+        return dict(zip(names, (split[0], owner, owner, need[0], need[1], bytes(held), whole)))
+
+    for batch in batches:
+        rows = []
+        for row in zip(*(column.to_pylist() for column in batch.columns)):
+            file, start, size, begin, length, rest, base, first, earlier = row
+            if (file, start) != split:
+                if held is not None:
+                    rows.append(part(False))
+                split, at, following, owner, held, need = (file, start), base, first, earlier, None, None
+            offset, at = at - len(mark), at + size
+            if offset == following:
+                if held is not None:
+                    rows.append(part(False))
+                owner, held, need = offset, None, (begin, length)
+                following = None if length is None else offset + begin + length + len(BREAK)
+                if length is not None:
+                    held = bytearray(mark + rest)
+            elif held is not None:
+                held += mark + rest
+            elif need is None and owner is not None:  # the record began in an earlier split
+                rows.append(dict(zip(names, (file, owner, offset, None, None, mark + rest, False))))
+            if held is not None and len(held) >= sum(need):
+                rows.append(part(True))
+                held = None
+        yield pa.RecordBatch.from_pylist(rows, PARTS_ARROW)
+    if held is not None:
+        yield pa.RecordBatch.from_pylist([part(False)], PARTS_ARROW)
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """``file, offset, header, block`` of every record in uncompressed archives below ``path``.
 
-    A file that doesn't start with a record gives no rows, and a broken header ends its
-    file's chain, as nothing says where the next record begins.
+    A first pass finds the records among all marks, without carrying payloads; a second one
+    starts at each split's first record and cuts the records out.  A file that doesn't start
+    with a record gives no rows.  A header without a length ends its file's chain and gives
+    no row, as nothing says where its block ends.
     """
-    marks = _candidates(spark, path)
-    marks = cut_lineage(marks)
-    order = Window.partitionBy("file").orderBy("offset")
-    found = _reached(marks).select("file", "offset", F.lit(True).alias("record"))
-    owners = marks.select("file", "offset").join(found, ["file", "offset"], "left").select(
-        "file", "offset", F.last(F.when(F.col("record"), F.col("offset")), ignorenulls=True).over(order).alias("owner"))
-    parts = marks.join(owners, ["file", "offset"]).where("owner is not null")
-    # a payload that quotes the mark was cut there; put its parts together again
-    parts = parts.groupBy("file", "owner").agg(
-        F.min_by("head", "offset").alias("head"), F.array_sort(F.collect_list(F.struct("offset", "rest"))).alias("parts"))
-    mark = F.lit(MARK.encode())
-    whole = F.aggregate("parts", F.lit(b""), lambda all_, x: F.concat(all_, mark, x["rest"]))
-    size = F.regexp_extract("head", "(?im)^Content-Length:[ \\t]*(\\d+)", 1).cast("int")
-    start = F.octet_length("head") + len(MARK) + len(BREAK) + 1
-    return parts.select("file", F.col("owner").alias("offset"), F.concat(F.lit(MARK), F.col("head")).alias("header"),
-                        F.substring(whole, start, size).alias("block"))
+    stretches = _stretches(spark, path)
+    thin = ["file", "start", "bytes", "begin", "size"]
+    marks = cut_lineage(stretches.select(thin).mapInArrow(_within, "file long, start long, bytes long, begin long, size long, within long"))
+    # one row for each split of a file, so that it can be sent to all tasks
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = marks.groupBy("file", "start").agg(F.sum("bytes").alias("bytes")).select(
+        "file", "start", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("base"))
+    offset = F.col("base") + F.col("within") - len(MARK)
+    marks = marks.join(F.broadcast(splits), ["file", "start"]).select("file", "start", offset.alias("offset"), (offset + F.col("begin") + F.col("size") + len(BREAK)).alias("successor"))
+    found = _reached(marks.where("offset >= 0")).select("file", "offset").join(marks, ["file", "offset"]).groupBy("file", "start").agg(
+        F.min("offset").alias("first"), F.max("offset").alias("last"))
+    entries = cut_lineage(splits.join(found, ["file", "start"], "left").select(
+        "file", "start", "base", "first", F.last("last", ignorenulls=True).over(earlier).alias("owner")))
+    # a split's base depends on its start alone; splits that begin elsewhere than in the first pass are an error
+    cut = stretches.join(F.broadcast(entries), ["file", "start"], "left").select(
+        "path", *thin[1:], "rest", F.coalesce("base", F.raise_error(F.lit("the archive was split differently; read it again"))).alias("base"), "first", "owner")
+    parts = cut.mapInArrow(_records, PARTS)
+    mended = parts.where("not whole").groupBy("file", "offset").agg(
+        F.max("begin").alias("begin"), F.max("size").alias("size"), F.array_sort(F.collect_list(F.struct("at", "data"))).alias("parts"))
+    data = F.aggregate("parts", F.lit(b""), lambda all_, x: F.concat(all_, x["data"]))
+    columns = ["file", "offset", "begin", "size"]
+    every = parts.where("whole").select(*columns, "data").unionByName(mended.where("begin is not null").select(*columns, data.alias("data")))
+    header = F.substring("data", F.lit(1), (F.col("begin") - len(BREAK)).cast("int")).cast("string")
+    return every.select("file", "offset", header.alias("header"), F.substring("data", (F.col("begin") + 1).cast("int"), F.col("size").cast("int")).alias("block"))
 
 
 def field(header: str, name: str) -> Column:

@@ -18,6 +18,9 @@ def test_archives_are_a_round_trip(spark, tmp_path):
     html = ["<p>é</p>", None, "", record, f"a{record}\r\n\r\n{record}\r\n\r\n", "WARC/1.", "x WARC/1.0\r\n\r\n\r\n\r\n", "<p>é</p>", "y" * 300_000]
     pages = spark.createDataFrame([(k, f"http://a.b/{k} \n" if k else None, h, "x") for k, h in enumerate(html)], "page_id long, url string, html string, digest string")
     write_warc(pages.coalesce(2), f"{tmp_path}/w")
+    write_warc(pages, f"{tmp_path}/shuffled", sent=0)
+    texts = [sorted(r.value for r in spark.read.text(f"{tmp_path}/{name}").collect()) for name in ("w", "shuffled")]
+    assert texts[0] == texts[1]
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "900")  # so that tasks start within records
     try:
