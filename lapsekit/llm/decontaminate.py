@@ -74,7 +74,7 @@ def _search(items: list[tuple[int, str]], rate: float):
             rows = []
             for doc_id, value in zip(batch.column(0), batch.column(1)):
                 text = value.as_py()
-                if not text:
+                if not text or not items:
                     continue
                 plain = normalised(text)
                 done: set[tuple[int, int]] = set()  # items and where they were compared

@@ -113,6 +113,8 @@ def test_leaks_with_edits(spark):
     found = {r.doc_id: r for r in find_leaks(_frame(spark, texts), bench).collect()}
     assert set(found) == {0, 4, 6} and found[4].edits == found[6].edits == 0 < found[0].edits
     assert texts[0][found[0].begin : found[0].end] == near
+    assert find_leaks(_frame(spark, texts), bench.limit(0)).count() == 0
+    assert find_leaks(_frame(spark, texts).limit(0), bench).count() == 0
 
 
 def test_licence_sentences_need_their_order(spark):
