@@ -3,11 +3,13 @@
 A bounded sample is split again and again until the parts are small; their means are the
 lists' centres.  Every vector goes to the list of its nearest centre, and to those that
 are hardly farther.  Centres are found through a graph of their neighbours, held in memory.
-A query reads the lists whose centres are not much farther than the nearest one.
+A query reads the nearest share of all lists: where vectors lie in all directions alike,
+its neighbours are spread over that much of the table, however large it is.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,16 +23,16 @@ LIST = 128  # vectors in a list, as far as the sample allows
 LEAST_SAMPLED = 8  # sampled vectors behind a centre
 COPIES = 4  # lists that a vector may be in
 COPY_RATIO = 1.15  # of its distance to the nearest centre
-READ = 48  # lists that a query may read
-READ_RATIO = 1.6
-LEAST_READ = 8  # lists that a query reads at least, if there are as many
+READ = 48  # lists that a query reads at least, if there are as many
+READ_SHARE = 1 / 6  # of all lists that a query reads, where that is more
 TASK = 4_000  # vectors compared by one task at a time
+ASKED = 32  # queries compared with them at once
 LINKS = 12  # neighbours of a centre in the graph
 BEAM = 64  # centres kept during a search
 
 
 def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Squared distances of rows, in single precision."""
+    """Squared distances of rows, up to rounding."""
     return np.maximum((x**2).sum(1)[:, None] - 2 * (x @ y.T) + (y**2).sum(1)[None], 0)
 
 
@@ -73,6 +75,10 @@ class Centres:
 
     def search(self, x: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The nearest centres found for each row, nearest first, and their squared distances."""
+        if k > BEAM:  # the graph would lead to most centres anyway
+            far = _distances(x, self.points)
+            found = np.argsort(far, axis=1, kind="stable")[:, :k]
+            return found, np.take_along_axis(far, found, axis=1)
         size = max(k, min(BEAM, len(self.points)))
         own = np.arange(len(x))[:, None]
         found = np.broadcast_to(self.entries[:size], (len(x), min(size, len(self.entries)))).copy()
@@ -103,15 +109,17 @@ class Centres:
             found, far = np.hstack([found, points]), np.hstack([far, more])
 
 
-def _lists(centres: Centres, most: int, ratio: float, least: int):
+def _lists(centres: Centres, most: int, ratio: float | None = None):
+    """Send vectors to their nearest lists; with a ratio, only to those hardly farther than the first."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for a in range(0, len(batch), 1_000):
                 own = batch.iloc[a : a + 1_000]
                 found, far = centres.search(np.vstack(own.embedding.to_numpy()).astype(np.float32), min(most, len(centres.points)))
-                chosen = far <= ratio**2 * far[:, :1]
-                chosen[:, :least] = True
-                chosen &= np.isfinite(far)
+                chosen = np.isfinite(far)
+                if ratio is not None:
+                    chosen &= far <= ratio**2 * far[:, :1]
                 row, place = np.nonzero(chosen)
                 out = own.iloc[row].copy()
                 out["list"] = found[row, place]
@@ -125,11 +133,20 @@ def _compare(k: int):
         out = []
         if len(queries) and len(rows):
             points, ids = np.vstack(rows.embedding.to_numpy()).astype(float), rows.vec_id.to_numpy()
-            for query, x in zip(queries.vec_id, queries.embedding):
-                scores = np.sqrt(((points - np.asarray(x, float)) ** 2).sum(1))
-                order = np.lexsort((ids, scores))
-                order = order[ids[order] != query][:k]
-                out.append(pd.DataFrame({"query_id": query, "vec_id": ids[order], "score": scores[order]}))
+            asked, names = np.vstack(queries.embedding.to_numpy()).astype(float), queries.vec_id.to_numpy()
+            last, slack = min(k, len(points) - 1), 1e-9 * (points**2).sum(1).max()
+            for a in range(0, len(asked), ASKED):
+                x, own = asked[a : a + ASKED], names[a : a + ASKED]
+                far = _distances(x, points)
+                # the query itself may be among the k + 1 nearest; slack keeps all ties for the exact scores
+                least = np.partition(far, last, axis=1)[:, last, None]
+                row, place = np.nonzero(far <= least + slack + 1e-9 * (x**2).sum(1)[:, None])
+                row, place = row[other := ids[place] != own[row]], place[other]
+                scores = np.sqrt(((points[place] - x[row]) ** 2).sum(1))
+                order = np.lexsort((ids[place], scores, row))
+                row, place, scores = row[order], place[order], scores[order]
+                best = np.arange(len(row)) - np.searchsorted(row, row) < k
+                out.append(pd.DataFrame({"query_id": own[row[best]], "vec_id": ids[place[best]], "score": scores[best]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     return run
@@ -161,8 +178,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, sample
     points = np.vstack(taken.embedding.to_numpy()).astype(np.float32)
     centres = Centres.fit(points, max(LEAST_SAMPLED, LIST * len(points) // count))
     kinds = "vec_id long, embedding array<float>, list int"
-    stored = vectors.mapInPandas(_lists(centres, COPIES, COPY_RATIO, 1), kinds)
-    asked = vectors.where(is_query).mapInPandas(_lists(centres, READ, READ_RATIO, LEAST_READ), kinds)
+    stored = vectors.mapInPandas(_lists(centres, COPIES, COPY_RATIO), kinds)
+    read = max(READ, math.ceil(READ_SHARE * len(centres.points)))
+    asked = vectors.where(is_query).mapInPandas(_lists(centres, read), kinds)
     # long lists, such as those of repeated vectors, are compared part by part
     parts = stored.groupBy("list").agg(F.ceil(F.count("*") / TASK).cast("int").alias("parts"))
     stored = stored.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).drop("parts")

@@ -4,6 +4,8 @@ import base64
 import hashlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from lapsekit.llm.nearest import nearest_neighbours
@@ -83,3 +85,16 @@ def test_neighbours(spark):
     assert hits >= 0.9 * 10 * len(found)
     assert [r.vec_id for r in nearest_neighbours(vectors.where("vec_id < 3"), F.col("vec_id") == 0).orderBy("rank").collect()] in ([1, 2], [2, 1])
     assert nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_neighbours_in_a_table_of_many_lists(spark, tmp_path):
+    n, rng = 100_000, np.random.default_rng(4)
+    points = rng.normal(size=(n, 64)).astype(np.float32)  # all directions alike
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    vectors = pa.FixedSizeListArray.from_arrays(points.ravel(), 64).cast(pa.list_(pa.float32()))
+    pq.write_table(pa.table({"vec_id": np.arange(n), "embedding": vectors}), f"{tmp_path}/v.parquet", row_group_size=10_000)
+    table = spark.read.parquet(f"{tmp_path}/v.parquet").repartition(8)
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(table, F.col("vec_id") % 1_000 == 0).collect()}
+    asked = np.arange(0, n, 1_000)
+    near = np.argsort(-points[asked] @ points.T, axis=1)[:, 1:11]
+    assert sum((int(q), int(v)) in found for q, own in zip(asked, near) for v in own) >= 0.9 * near.size
