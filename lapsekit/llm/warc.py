@@ -4,6 +4,8 @@ An archive's records follow one another; a record's header says how long it is.
 that start in the middle of a file can find the mark that opens a record, but pages may
 quote that mark.  So every mark is a candidate that names its successor's offset, and only
 candidates that a chain of successors reaches from the start of the file are records.
+Header fields, such as addresses, may hold the mark too: a header goes on across marks up to
+the first blank line.
 """
 
 from __future__ import annotations
@@ -70,19 +72,23 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "1
     rows.withColumn("block", block).select(record.alias("value")).write.option("lineSep", BREAK).text(path)
 
 
+def _length(head: Column) -> Column:
+    """The length that a header, or a part of it, states."""
+    return F.regexp_extract(head, "(?im)(?<=\\n)Content-Length:[ \\t]*(\\d{1,18})[ \\t]*\\r?$", 1).try_cast("long")
+
+
 def _stretches(spark: SparkSession, path: str) -> DataFrame:
     """What lies from mark to mark, in the order of the files, as ``rest``.
 
-    ``file`` is a hash of the file's path, ``bytes`` the size with one mark, ``begin`` where the block would begin if the mark
-    before it opens a record, and ``size`` the length that the header would state.
+    ``file`` is a hash of the file's path, ``bytes`` the size with one mark, ``begin`` where behind the mark before it a
+    header would end, null without a blank line, and ``size`` the length that this part of a header would state.
     """
     head = F.substring_index("value", BREAK, 1)
-    size = F.regexp_extract(head, "(?im)^Content-Length:[ \\t]*(\\d{1,18})[ \\t]*\\r?$", 1)
     return spark.read.option("lineSep", MARK).text(path).select(
         F.col("_metadata.file_path").alias("path"), F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
         (F.octet_length("value") + len(MARK)).cast("long").alias("bytes"),
-        (F.octet_length(head) + len(MARK) + len(BREAK)).cast("long").alias("begin"),
-        size.try_cast("long").alias("size"), F.col("value").cast("binary").alias("rest"))
+        F.when(F.col("value").contains(BREAK), F.octet_length(head) + len(MARK) + len(BREAK)).cast("long").alias("begin"),
+        _length(head).alias("size"), F.col("value").cast("binary").alias("rest"))
 
 
 def _within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,6 +103,15 @@ def _within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("within", pa.array(places, pa.int64()))
 
 
+def _successors(marks: DataFrame) -> DataFrame:
+    """Where the next record begins if a mark opens one, its header read up to the first blank line."""
+    onward = Window.partitionBy("file").orderBy(F.desc("offset"))
+    end = F.last(F.when(F.col("begin").isNotNull(), F.struct("offset", (F.col("offset") + F.col("begin")).alias("block"))), ignorenulls=True).over(onward)
+    length = F.last(F.when(F.col("size").isNotNull(), F.struct("offset", "size")), ignorenulls=True).over(onward)
+    marks = marks.select("file", "offset", end.alias("end"), length.alias("length"))
+    return marks.select("file", "offset", F.when(F.col("length.offset") <= F.col("end.offset"), F.col("end.block") + F.col("length.size") + len(BREAK)).alias("successor"))
+
+
 def _reached(marks: DataFrame) -> DataFrame:
     """``file, offset`` of the candidates that successors reach from offset 0.
 
@@ -127,11 +142,11 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A record that goes on in the next split comes in parts, which aren't ``whole``.
     """
-    split, at, following, owner, held, need = None, 0, None, None, None, None
+    split, at, following, owner, held, need, stated, opened = None, 0, None, None, None, None, None, False
     mark, names = MARK.encode(), [x.split()[0] for x in PARTS.split(", ")]
 
     def part(whole: bool) -> dict:
-        return dict(zip(names, (split[0], owner, owner, need[0], need[1], bytes(held), whole)))
+        return dict(zip(names, (split[0], owner, owner, *(need or (None, None)), bytes(held), whole)))
 
     for batch in batches:
         rows = []
@@ -140,20 +155,24 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (file, start) != split:
                 if held is not None:
                     rows.append(part(False))
-                split, at, following, owner, held, need = (file, start), base, first, earlier, None, None
+                split, at, following, owner, held, need, opened = (file, start), base, first, earlier, None, None, False
             offset, at = at - len(mark), at + size
             if offset == following:
                 if held is not None:
                     rows.append(part(False))
-                owner, held, need = offset, None, (begin, length)
-                following = None if length is None else offset + begin + length + len(BREAK)
-                if length is not None:
-                    held = bytearray(mark + rest)
+                owner, held, need, stated, following, opened = offset, bytearray(mark + rest), None, None, None, True
             elif held is not None:
                 held += mark + rest
-            elif need is None and owner is not None:  # the record began in an earlier split
+            elif not opened and owner is not None:  # the record began in an earlier split
                 rows.append(dict(zip(names, (file, owner, offset, None, None, mark + rest, False))))
-            if held is not None and len(held) >= sum(need):
+            if held is not None and need is None:  # still in the header
+                stated = length if stated is None else stated
+                if begin is not None and stated is None:
+                    held = None
+                elif begin is not None:
+                    need = (offset - owner + begin, stated)
+                    following = owner + sum(need) + len(BREAK)
+            if held is not None and need is not None and len(held) >= sum(need):
                 rows.append(part(True))
                 held = None
         yield pa.RecordBatch.from_pylist(rows, PARTS_ARROW)
@@ -177,8 +196,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     splits = marks.groupBy("file", "start").agg(F.sum("bytes").alias("bytes")).select(
         "file", "start", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("base"))
     offset = F.col("base") + F.col("within") - len(MARK)
-    marks = marks.join(F.broadcast(splits), ["file", "start"]).select("file", "start", offset.alias("offset"), (offset + F.col("begin") + F.col("size") + len(BREAK)).alias("successor"))
-    found = _reached(marks.where("offset >= 0")).select("file", "offset").join(marks, ["file", "offset"]).groupBy("file", "start").agg(
+    marks = marks.join(F.broadcast(splits), ["file", "start"]).select("file", "start", offset.alias("offset"), "begin", "size")
+    found = _reached(_successors(marks.where("offset >= 0"))).select("file", "offset").join(marks, ["file", "offset"]).groupBy("file", "start").agg(
         F.min("offset").alias("first"), F.max("offset").alias("last"))
     entries = cut_lineage(splits.join(found, ["file", "start"], "left").select(
         "file", "start", "base", "first", F.last("last", ignorenulls=True).over(earlier).alias("owner")))
@@ -186,11 +205,14 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     cut = stretches.join(F.broadcast(entries), ["file", "start"], "left").select(
         "path", *thin[1:], "rest", F.coalesce("base", F.raise_error(F.lit("the archive was split differently; read it again"))).alias("base"), "first", "owner")
     parts = cut.mapInArrow(_records, PARTS)
-    mended = parts.where("not whole").groupBy("file", "offset").agg(
-        F.max("begin").alias("begin"), F.max("size").alias("size"), F.array_sort(F.collect_list(F.struct("at", "data"))).alias("parts"))
+    mended = parts.where("not whole").groupBy("file", "offset").agg(F.array_sort(F.collect_list(F.struct("at", "data"))).alias("parts"))
     data = F.aggregate("parts", F.lit(b""), lambda all_, x: F.concat(all_, x["data"]))
-    columns = ["file", "offset", "begin", "size"]
-    every = parts.where("whole").select(*columns, "data").unionByName(mended.where("begin is not null").select(*columns, data.alias("data")))
+    mended = mended.where(F.col("parts")[0]["at"] == F.col("offset")).select("file", "offset", data.alias("data"))
+    # a header may be among what was mended
+    text = F.col("data").cast("string")
+    head = F.substring_index(text, BREAK, 1)
+    mended = mended.where(text.contains(BREAK)).select("file", "offset", (F.octet_length(head) + len(BREAK)).cast("long").alias("begin"), _length(head).alias("size"), "data")
+    every = parts.where("whole").select(mended.columns).unionByName(mended.where("size is not null"))
     header = F.substring("data", F.lit(1), (F.col("begin") - len(BREAK)).cast("int")).cast("string")
     return every.select("file", "offset", header.alias("header"), F.substring("data", (F.col("begin") + 1).cast("int"), F.col("size").cast("int")).alias("block"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lapsekit.llm.nearest import nearest_neighbours
 from lapsekit.llm.preference_format import format_pairs
 from lapsekit.llm.url_filter import judge_urls
-from lapsekit.llm.warc import payloads, read_warc, write_warc
+from lapsekit.llm.warc import field, payloads, read_warc, write_warc
 
 
 def test_archives_are_a_round_trip(spark, tmp_path):
@@ -39,6 +39,22 @@ def test_archives_are_a_round_trip(spark, tmp_path):
         assert found[k].payload is None or bytes(found[k].payload) == data
 
 
+def test_addresses_may_hold_the_mark_of_archives(spark, tmp_path):
+    # addresses made up for the test
+    urls = ["http://a.b/1", "http://a.b/WARC/1.1/x", "http://a.b/WARC/1.WARC/1.0?WARC/1.", "WARC/1.", "http://a.b/2"]
+    pages = spark.createDataFrame([(k, u, f"<p>{k}</p>" * 9) for k, u in enumerate(urls)], "page_id long, url string, html string")
+    write_warc(pages.coalesce(1), f"{tmp_path}/w")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("70", "333", "100000"):  # the smallest cut headers too
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            records = read_warc(spark, f"{tmp_path}/w")
+            assert sorted(r.url for r in records.select(field("header", "WARC-Target-URI").alias("url")).collect()) == sorted(urls)
+            assert sorted((r.page_id, bytes(r.payload).decode()) for r in payloads(records).collect()) == [(k, f"<p>{k}</p>" * 9) for k in range(len(urls))]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_urls(spark):
     good, bad = "https://www.garden{}.com/flowers/{}", "http://example.com/en/zzqx{}-{}"
     urls = [u.format(k, k * 7) for k in range(30) for u in (good, bad)]
