@@ -42,7 +42,7 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "1
 
     Of the pages with equal payloads of at least ``least_bytes`` bytes, the one with the
     largest id is a response; the others are revisits, which refer to it and leave out the
-    payload.  A null html is an empty payload, a null url an empty address.  Control characters and blanks of
+    payload.  Pages without an id get a record id of another kind, which is read back as null.  A null html is an empty payload, a null url an empty address.  Control characters and blanks of
     an address are percent-encoded.  Further columns are ignored.
 
     If no more than ``sent`` payloads have copies, their digests go to all tasks and the
@@ -54,7 +54,7 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "1
         html.alias("html"), F.octet_length(html).alias("size"), base32_sha1(html.cast("binary")).alias("digest"))
     copied = cut_lineage(rows.where(F.col("size") >= least_bytes).groupBy("digest").agg(
         F.max("page_id").alias("kept"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
-    rows = rows.join(F.broadcast(copied) if copied.count() <= sent else copied, "digest", "left").withColumn("revisit", F.coalesce(F.col("kept") != F.col("page_id"), F.lit(False)))
+    rows = rows.join(F.broadcast(copied) if copied.count() <= sent else copied, "digest", "left").withColumn("revisit", F.col("kept").isNotNull() & ~F.col("kept").eqNullSafe(F.col("page_id")))
     name = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
     block = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size").cast("string"),
@@ -64,7 +64,7 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "1
         ("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")))).otherwise("")
     record = F.concat(
         F.lit(MARK + "1"),
-        _header(("WARC-Type", F.when(F.col("revisit"), "revisit").otherwise("response")), ("WARC-Record-ID", name("page_id")),
+        _header(("WARC-Type", F.when(F.col("revisit"), "revisit").otherwise("response")), ("WARC-Record-ID", F.coalesce(name("page_id"), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
                 ("WARC-Date", F.lit(date)), ("WARC-Target-URI", F.col("url")), ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest")))),
         refers,
         _header(("Content-Type", F.lit("application/http; msgtype=response")), ("Content-Length", F.octet_length("block").cast("string"))),
@@ -233,7 +233,7 @@ def payloads(records: DataFrame) -> DataFrame:
     rows = records.withColumn("http", http).withColumn("record_type", field("header", "WARC-Type"))
     start = F.octet_length("http") + len(BREAK) + 1
     payload = F.when(F.col("record_type") == "response", F.substring(F.col("block"), start, F.octet_length("block")))
-    number = lambda name: F.regexp_extract(field("header", name), "<urn:page:(-?\\d+)>", 1).cast("long")
+    number = lambda name: F.regexp_extract(field("header", name), "<urn:page:(-?\\d+)>", 1).try_cast("long")
     rows = rows.withColumn("payload", payload)
     return rows.select(
         number("WARC-Record-ID").alias("page_id"),

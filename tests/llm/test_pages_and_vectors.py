@@ -55,6 +55,13 @@ def test_addresses_may_hold_the_mark_of_archives(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_pages_without_an_id_are_kept(spark, tmp_path):
+    rows = [(1, "u", "a"), (None, "u", "b"), (None, None, "c"), (2, "u", "d"), (None, "u", "d"), (None, "u", "c"), (3, "u", "e")]
+    write_warc(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), f"{tmp_path}/w")
+    found = [(r.page_id, r.refers_to, r.payload and bytes(r.payload).decode()) for r in payloads(read_warc(spark, f"{tmp_path}/w")).collect()]
+    assert sorted(found, key=str) == sorted([(1, None, "a"), (None, None, "b"), (None, None, "c"), (2, None, "d"), (None, 2, None), (None, None, "c"), (3, None, "e")], key=str)
+
+
 def test_urls(spark):
     good, bad = "https://www.garden{}.com/flowers/{}", "http://example.com/en/zzqx{}-{}"
     urls = [u.format(k, k * 7) for k in range(30) for u in (good, bad)]
