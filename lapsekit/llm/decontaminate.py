@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +58,9 @@ def pieces(item: str, rate: float = RATE) -> tuple[int, list[tuple[int, str]]]:
     return budget, [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
-def _search(items: list[tuple[int, str]], rate: float):
+def _search(items: list[tuple[int, str]], rate: float, keep: bool = False):
+    """The matches in each document; with ``keep``, the rows of all documents without any."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners: dict[str, list[tuple[int, int]]] = {}
         budgets = []
@@ -71,8 +74,8 @@ def _search(items: list[tuple[int, str]], rate: float):
             automaton.add_word(piece, (len(piece), own))
         automaton.make_automaton()
         for batch in batches:
-            rows = []
-            for doc_id, value in zip(batch.column(0), batch.column(1)):
+            rows, clean = [], np.ones(batch.num_rows, bool)
+            for place, (doc_id, value) in enumerate(zip(batch.column("doc_id"), batch.column("text"))):
                 text = value.as_py()
                 if not text or not items:
                     continue
@@ -91,11 +94,15 @@ def _search(items: list[tuple[int, str]], rate: float):
                         if edits <= budget and edits < best.get(k, (budget + 1,))[0]:
                             back = best_match(item[::-1], plain[max(0, low + end - len(item) - budget) : low + end][::-1])[1]
                             best[k] = (edits, low + end - back, low + end)
-                if best:
+                clean[place] = not best
+                if best and not keep:
                     words = [m.span() for m in re.finditer(r"\S+", text)]
                     for k, (edits, begin, end) in best.items():
                         first, last = plain.count(" ", 0, begin), plain.count(" ", 0, end - 1)
                         rows.append((doc_id.as_py(), items[k][0], edits, words[first][0], words[last][1]))
+            if keep:
+                yield batch.filter(pa.array(clean))
+                continue
             names = [x.split()[0] for x in FOUND.split(", ")]
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
             yield pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names)
@@ -103,6 +110,22 @@ def _search(items: list[tuple[int, str]], rate: float):
     return run
 
 
+def _blocks(benchmark: DataFrame, at_once: int) -> Iterator[list[tuple[int, str]]]:
+    """The items to search for, in shares of bounded size; one empty share if there are none."""
+    items = benchmark.where(F.length(F.trim("text")) >= LEAST_ITEM).select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
+    blocks = max(1, math.ceil(items.count() / at_once))
+    for block in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield [(r.item_id, plain) for r in sorted(own, key=str) if len(plain := normalised(r.text)) >= LEAST_ITEM]
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, rate: float = RATE, at_once: int = ITEMS) -> DataFrame:
+    """The rows that hold no benchmark item; each is judged by its own text, whatever its id."""
+    for own in _blocks(benchmark, at_once):
+        docs = docs.mapInArrow(_search(own, rate, keep=True), docs.schema)
+    return docs
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rate: float = RATE, at_once: int = ITEMS) -> DataFrame:
     """``doc_id, item_id, edits, begin, end``: the best match of each item in each document that holds it.
 
@@ -111,13 +134,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rate: float = RATE, at_onc
     Items with equal texts are all reported.  A repeated document is reported as often as it
     occurs.  A large benchmark is searched for in several passes, each with a bounded share of its items.
     """
-    items = benchmark.where(F.length(F.trim("text")) >= LEAST_ITEM).select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-    blocks = max(1, math.ceil(items.count() / at_once))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = None
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        own = [(r.item_id, plain) for r in sorted(own, key=str) if len(plain := normalised(r.text)) >= LEAST_ITEM]
+    for own in _blocks(benchmark, at_once):
         hits = docs.mapInArrow(_search(own, rate), FOUND)
         found = hits if found is None else found.unionByName(hits)
     return found

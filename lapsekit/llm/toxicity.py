@@ -282,6 +282,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """The rows that aren't found toxic; each is judged by its own text, whatever its id."""
+    model = fit(*labelled_sample(docs, labels.where(~held_out(F.col("doc_id"))), sample))
+    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), F.col("text").cast("string").alias("text"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    scored = rows.mapInArrow(_score(model), f"doc_id {kind}, score double, spans array<struct<begin:int,end:int>>")
+    return scored.where("score < 0.5").select("doc_id.*")
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """``doc_id, held_out, score, predicted, spans`` for every document.
 
