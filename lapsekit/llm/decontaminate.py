@@ -2,7 +2,8 @@
 
 With at most k edits, one of an item's k + 1 pieces occurs unchanged.  An automaton finds
 all pieces of all items in one pass over a text; around each hit, Myers' bit-parallel
-algorithm finds the least edit distance.  Texts are compared in lower case, with runs of
+algorithm finds the least edit distance.  Short items must occur unchanged, as whole words
+where the script has spaces between words.  Texts are compared in lower case, with runs of
 white space as one blank.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import ahocorasick
@@ -20,9 +22,13 @@ from pyspark.sql import functions as F
 
 RATE = 0.08  # edits allowed, as a share of an item's characters
 LEAST_PIECE = 12  # characters; shorter pieces occur by chance
-LEAST_ITEM = 25  # characters; shorter items are no evidence
+LEAST_ITEM = 25  # characters; shorter items may not be edited
+LEAST_BYTES = 25  # of an item in UTF-8; less is no reason to remove a document
 ITEMS = 20_000  # items searched for at once
 
+# Thai to Tibetan, Burmese, Khmer, kana and Chinese characters: words follow one another without spaces
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+
 FOUND = "doc_id long, item_id long, edits int, begin int, end int"
 
 
@@ -30,6 +36,12 @@ def normalised(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def within_word(text: str, at: int) -> bool:
+    """Whether a word goes on from the character before ``at`` to the one there."""
+    sides = text[max(0, at - 1) : at + 1] if at else ""
+    return len(sides) == 2 and all(unicodedata.category(c)[0] in "LMN" and not UNSPACED.match(c) for c in sides)
+
+
 def best_match(item: str, text: str) -> tuple[int, int]:
     """Least edits between ``item`` and any part of ``text``, and where the first such part ends."""
     n = len(item)
@@ -53,7 +65,7 @@ def best_match(item: str, text: str) -> tuple[int, int]:
 
 def pieces(item: str, rate: float = RATE) -> tuple[int, list[tuple[int, str]]]:
     """The error budget of an item, and its pieces with their offsets."""
-    budget = max(0, min(int(rate * len(item)), len(item) // LEAST_PIECE - 1))
+    budget = max(0, min(int(rate * len(item)), len(item) // LEAST_PIECE - 1)) if len(item) >= LEAST_ITEM else 0
     cuts = [len(item) * k // (budget + 1) for k in range(budget + 2)]
     return budget, [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
 
@@ -89,6 +101,10 @@ def _search(items: list[tuple[int, str]], rate: float, keep: bool = False):
                         high = low + len(item) + 2 * budget
                         if (k, low) in done or best.get(k, (1,))[0] == 0:
                             continue
+                        if len(item) < LEAST_ITEM:
+                            if not within_word(plain, low) and not within_word(plain, last + 1):
+                                best[k] = (0, low, last + 1)
+                            continue
                         done.add((k, low))
                         edits, end = best_match(item, plain[low:high])
                         if edits <= budget and edits < best.get(k, (budget + 1,))[0]:
@@ -110,18 +126,22 @@ def _search(items: list[tuple[int, str]], rate: float, keep: bool = False):
     return run
 
 
-def _blocks(benchmark: DataFrame, at_once: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame, at_once: int, least_bytes: int = 1) -> Iterator[list[tuple[int, str]]]:
     """The items to search for, in shares of bounded size; one empty share if there are none."""
-    items = benchmark.where(F.length(F.trim("text")) >= LEAST_ITEM).select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
+    items = benchmark.where(F.octet_length("text") >= least_bytes).select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     blocks = max(1, math.ceil(items.count() / at_once))
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        yield [(r.item_id, plain) for r in sorted(own, key=str) if len(plain := normalised(r.text)) >= LEAST_ITEM]
+        yield [(r.item_id, plain) for r in sorted(own, key=str) if len((plain := normalised(r.text)).encode()) >= least_bytes]
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, rate: float = RATE, at_once: int = ITEMS) -> DataFrame:
-    """The rows that hold no benchmark item; each is judged by its own text, whatever its id."""
-    for own in _blocks(benchmark, at_once):
+def without_leaks(docs: DataFrame, benchmark: DataFrame, rate: float = RATE, at_once: int = ITEMS, least_bytes: int = LEAST_BYTES) -> DataFrame:
+    """The rows that hold no benchmark item; each is judged by its own text, whatever its id.
+
+    Items of fewer than ``least_bytes`` bytes don't count, as common phrases are that short.  Bytes
+    measure what an item says better than characters: a Chinese character is about half a word.
+    """
+    for own in _blocks(benchmark, at_once, least_bytes):
         docs = docs.mapInArrow(_search(own, rate, keep=True), docs.schema)
     return docs
 
@@ -130,7 +150,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rate: float = RATE, at_onc
     """``doc_id, item_id, edits, begin, end``: the best match of each item in each document that holds it.
 
     ``begin`` and ``end`` are character offsets of the words that hold the match.  Null and
-    empty texts hold nothing; items that are null or too short to tell are left out.
+    empty texts hold nothing; items that are null or blank are left out.
     Items with equal texts are all reported.  A repeated document is reported as often as it
     occurs.  A large benchmark is searched for in several passes, each with a bounded share of its items.
     """

@@ -117,6 +117,14 @@ def test_leaks_with_edits(spark):
     assert find_leaks(_frame(spark, texts).limit(0), bench).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    # items and texts made up for the test
+    items = [(1, "Who built it?"), (2, "水は何度で沸騰しますか"), (3, "red sea"), (4, " "), (5, "a town of twenty-four ch")]
+    texts = ["So: who  built IT? Nobody", "問題：水は何度で沸騰しますか。", "a tired sea", "red seas", "bored sea, (Red Sea)", "who build it?", "a town of twenty-five ch"]
+    found = {(r.doc_id, r.item_id, r.edits) for r in find_leaks(_frame(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found == {(0, 1, 0), (1, 2, 0), (4, 3, 0)}
+
+
 def test_licence_sentences_need_their_order(spark):
     first, last = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "the software is provided 'as is' without warranty of any kind"
     texts = [f"x {first} (so) y.\n{last}!", f"{last} {first}", "Released under the  MIT license. Licensed under CC BY-NC 4.0.", None, "", "permit"]
