@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsekit.llm.byte_bpe import decode_ids, encode_texts
 from lapsekit.llm.decontaminate import find_leaks
 from lapsekit.llm.license_rules import scan_licenses
 from lapsekit.llm.nearest import nearest_neighbours
@@ -23,6 +24,10 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_ranks() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -72,3 +77,10 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str, cache_path: str | None = None) -> DataFrame:
     """Count every document's tokens, using and filling the cache at ``cache_path``."""
     return count_tokens(_table(spark, tables_dir, "documents"), word_tokenizer(), cache_path or work_path(spark, "token-counts"))
+
+
+def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document, decode its ids again and return digests of both."""
+    decoded = decode_ids(encode_texts(_table(spark, tables_dir, "documents"), byte_ranks()), byte_ranks())
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
