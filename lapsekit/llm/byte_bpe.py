@@ -46,27 +46,33 @@ WITH RECURSIVE state(word, pos, id) USING KEY (word, pos) AS (
 SELECT word, list(id ORDER BY pos) AS ids FROM state WHERE id IS NOT NULL GROUP BY word ORDER BY word"""
 
 # The same result for long words in fewer steps: all equal pairs of lowest rank are merged at once, every
-# other one where they overlap.  A merge whose token has pairs of still lower rank is done alone.
+# other one where they overlap.  If a merged token has a pair of still lower rank, that comes before the rest.
 MERGE_EQUAL = """
 WITH RECURSIVE state(word, pos, id) USING KEY (word, pos) AS (
   SELECT word, pos, id FROM letters
   UNION ALL
   (WITH places AS (
-     SELECT *, lead(id) OVER w AS next_id, row_number() OVER w AS place
+     SELECT *, lag(id) OVER w AS id_before, lead(id) OVER w AS next_id, lead(id, 2) OVER w AS id_behind, row_number() OVER w AS place
      FROM state WHERE id IS NOT NULL WINDOW w AS (PARTITION BY word ORDER BY pos)),
    pairs AS (
-     SELECT p.*, m.alone, min(m.merged) OVER (PARTITION BY word) AS least, m.merged IS NOT DISTINCT FROM least AS hit
+     SELECT p.*, m.doubles, min(m.merged) OVER (PARTITION BY word) AS least, m.merged IS NOT DISTINCT FROM least AS hit
      FROM places p LEFT JOIN merges m ON p.id = m.first AND p.next_id = m.second),
    stretches AS (
      SELECT *, place - row_number() OVER (PARTITION BY word, hit ORDER BY pos) AS stretch
      FROM pairs WHERE least IS NOT NULL),
+   starts AS (
+     SELECT *, hit AND row_number() OVER (PARTITION BY word, hit, stretch ORDER BY pos) % 2 = 1 AS starts
+     FROM stretches),
    chosen AS (
-     SELECT *, hit AND CASE WHEN alone THEN place = min(place) OVER (PARTITION BY word, hit)
-                       ELSE row_number() OVER (PARTITION BY word, hit, stretch ORDER BY pos) % 2 = 1 END AS starts
-     FROM stretches)
+     SELECT s.*, min(CASE WHEN starts AND (doubles OR a.first IS NOT NULL OR b.first IS NOT NULL) THEN place END)
+                 OVER (PARTITION BY word) AS last_place
+     FROM starts s
+     LEFT JOIN lower_pairs a ON a.first = id_before AND a.second = least
+     LEFT JOIN lower_pairs b ON b.first = least AND b.second = id_behind),
+   merged AS (SELECT word, pos, id, least, starts AND place <= coalesce(last_place, place) AS starts FROM chosen)
    SELECT word, pos, CASE WHEN starts THEN least
                           WHEN NOT lag(starts, 1, false) OVER (PARTITION BY word ORDER BY pos) THEN id END
-   FROM chosen))
+   FROM merged))
 SELECT word, list(id ORDER BY pos) AS ids FROM state WHERE id IS NOT NULL GROUP BY word ORDER BY word"""
 
 JOIN_TOKENS = """
@@ -82,21 +88,20 @@ class _Vocabulary:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         inside = np.zeros((256, 256), bool)  # neighbouring bytes that some token holds
-        merges, least = [], {}
+        merges = []
         for token, rank in self.ranks.items():
             for k in range(1, len(token)):
                 inside[token[k - 1], token[k]] = True
                 pair = self.ranks.get(token[:k]), self.ranks.get(token[k:])
                 if None not in pair:
                     merges.append((*pair, rank))
-                    for part in pair:
-                        least[part] = min(rank, least.get(part, rank))
         self.inside = inside
         self.words: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         first, second, merged = (pa.array(column, pa.int32()) for column in zip(*merges))
-        self._store("merges", first=first, second=second, merged=merged,
-                    alone=[least.get(rank, rank) < rank for _, _, rank in merges])
+        lower = {(a, b) for a, b, rank in merges if rank < max(a, b)}  # pairs that merge before one of their parts would arise
+        self._store("merges", first=first, second=second, merged=merged, doubles=[(rank, rank) in lower for *_, rank in merges])
+        self._store("lower_pairs", **{name: pa.array(column, pa.int32()) for name, column in zip(("first", "second"), zip(*lower))})
         self._store("vocabulary", id=pa.array(self.ranks.values(), pa.int32()),
                     letters=[token.decode("latin-1") for token in self.ranks])
 
@@ -128,22 +133,19 @@ class _Vocabulary:
         return [word[a:b] for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(word)])]
 
     def learn(self, words: Iterable[str]) -> None:
-        """Encode the words that aren't known yet."""
-        short, size = [], 0
+        """Encode words that aren't known yet."""
+        cut, ids = {}, {}
         for word in words:
             raw = word.encode()
             if raw in self.ranks:
                 self.words[word] = np.array([self.ranks[raw]], "<u4").tobytes()
-            elif len(raw) > SHORT:
-                self.words[word] = b"".join(self._merge(MERGE_EQUAL, self._parts(raw)))
             else:
-                short.append(word)
-                size += len(raw)
-            if size > ROWS:
-                self.words.update(zip(short, self._merge(MERGE_ONE, [w.encode() for w in short])))
-                short, size = [], 0
-        if short:
-            self.words.update(zip(short, self._merge(MERGE_ONE, [w.encode() for w in short])))
+                cut[word] = [raw] if len(raw) <= SHORT else self._parts(raw)
+        parts = sorted(set().union(*cut.values()), key=len)
+        for sql, own in ((MERGE_ONE, [p for p in parts if len(p) <= SHORT]), (MERGE_EQUAL, [p for p in parts if len(p) > SHORT])):
+            for stretch in _slices([len(part) for part in own], ROWS):
+                ids.update(zip(own[stretch], self._merge(sql, own[stretch])))
+        self.words.update((word, b"".join(map(ids.__getitem__, own))) for word, own in cut.items())
 
     def encode(self, texts: list[str], pattern: regex.Pattern) -> list[bytes]:
         if len(self.words) > REMEMBERED:
@@ -169,12 +171,12 @@ def _vocabulary(ranks_path: str) -> _Vocabulary:
     return _Vocabulary(ranks_path)
 
 
-def _slices(sizes: list[int]) -> Iterator[slice]:
-    """Stretches of rows that hold SLICE or so together."""
+def _slices(sizes: list[int], most: int) -> Iterator[slice]:
+    """Stretches of rows that hold ``most`` or so together."""
     start = held = 0
     for k, size in enumerate(sizes, 1):
         held += size
-        if held >= SLICE or k == len(sizes):
+        if held >= most or k == len(sizes):
             yield slice(start, k)
             start, held = k, 0
 
@@ -184,7 +186,7 @@ def _encode(ranks_path: str, pattern: str):
         vocabulary, split = _vocabulary(ranks_path), regex.compile(pattern)
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for own in _slices([len(text) for text in texts]):
+            for own in _slices([len(text) for text in texts], SLICE):
                 ids = vocabulary.encode(texts[own], split)
                 yield pa.record_batch([batch.column(0)[own], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
@@ -196,7 +198,7 @@ def _decode(ranks_path: str):
         vocabulary = _vocabulary(ranks_path)
         for batch in batches:
             ids = batch.column(1).to_pylist()
-            for own in _slices([len(x) // 4 for x in ids]):
+            for own in _slices([len(x) // 4 for x in ids], SLICE):
                 texts = pa.array(vocabulary.decode(ids[own]), pa.binary())
                 yield pa.record_batch([batch.column(0)[own], batch.column(1)[own], texts], ["doc_id", "ids", "decoded"])
 
