@@ -1,6 +1,6 @@
 """Byte-level BPE: token ids of whole texts and back, by queries in each partition.
 
-A text is split by the vocabulary's pattern.  The bytes of all words not met before become
+A text is split into words by the vocabulary's pattern.  The bytes of all words not met before become
 rows (word, position, token) of a table, and a recursive DuckDB query joins neighbours with the
 merge table and contracts each word's lowest-ranked pair, until no word has one left.
 Texts are put together again by an aggregate over their tokens in order.  Nothing is shuffled.
@@ -21,28 +21,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Contractions, then runs of letters, digits or other signs with a blank before them, then white space.
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+UNUSUAL = regex.compile(r"\s |\0")
 
 SHORT = 64  # bytes up to which a word merges one pair at a time
-ROWS = 400_000  # bytes of new words in one query
-REMEMBERED = 1_000_000  # words whose ids a Python process keeps
-SLICE = 4_000_000  # characters encoded, and tokens decoded, at once
+ROWS = 200_000  # bytes of new words in one query
+REMEMBERED = 500_000  # words whose ids a Python process keeps
+SLICE = 1_000_000  # characters encoded, and tokens decoded, at once
 
-# A token that is merged into the one before it stays as a row without an id.
+# Rows know their right neighbour.  A token that is merged into the one before it stays as a row without an id.
 MERGE_ONE = """
-WITH RECURSIVE state(word, pos, id) USING KEY (word, pos) AS (
-  SELECT word, pos, id FROM letters
+WITH RECURSIVE state(word, pos, id, next_pos, next_id) USING KEY (word, pos) AS (
+  SELECT word, pos, id, lead(pos) OVER w, lead(id) OVER w FROM letters WINDOW w AS (PARTITION BY word ORDER BY pos)
   UNION ALL
-  (WITH pairs AS (
-     SELECT s.word, s.pos, s.id, s.next_pos, m.merged
-     FROM (SELECT *, lead(id) OVER w AS next_id, lead(pos) OVER w AS next_pos
-           FROM state WHERE id IS NOT NULL WINDOW w AS (PARTITION BY word ORDER BY pos)) s
-     LEFT JOIN merges m ON s.id = m.first AND s.next_id = m.second),
-   least AS (
+  (WITH least AS (
      SELECT word, min(struct_pack(merged := merged, pos := pos, gone := next_pos)) AS pair
-     FROM pairs WHERE merged IS NOT NULL GROUP BY word)
-   SELECT word, pos, CASE pos WHEN pair.pos THEN pair.merged WHEN pair.gone THEN NULL ELSE id END
-   FROM pairs JOIN least USING (word)))
+     FROM state s JOIN merges m ON s.id = m.first AND s.next_id = m.second GROUP BY word),
+   pairs AS (
+     SELECT s.word, pair.merged, pair.pos AS start, pair.gone, s.next_pos AS pos_behind, s.next_id AS id_behind
+     FROM least JOIN state s ON s.word = least.word AND s.pos = pair.gone)
+   SELECT word, pos, CASE pos WHEN start THEN merged WHEN gone THEN NULL ELSE id END,
+          CASE pos WHEN start THEN pos_behind ELSE next_pos END,
+          CASE WHEN pos = start THEN id_behind WHEN next_pos = start THEN merged ELSE next_id END
+   FROM state JOIN pairs USING (word) WHERE id IS NOT NULL))
 SELECT word, list(id ORDER BY pos) AS ids FROM state WHERE id IS NOT NULL GROUP BY word ORDER BY word"""
 
 # The same result for long words in fewer steps: all equal pairs of lowest rank are merged at once, every
@@ -80,6 +81,11 @@ SELECT text, string_agg(letters, '' ORDER BY pos) AS letters
 FROM tokens JOIN vocabulary USING (id) GROUP BY text ORDER BY text"""
 
 
+def _stretches(text: str) -> list[str]:
+    """The text, cut at blanks: the pattern starts a word at each blank that follows no white space."""
+    return PATTERN.findall(text) if UNUSUAL.search(text) else text.replace(" ", "\0 ").split("\0")
+
+
 class _Vocabulary:
     """A file of ranks as DuckDB tables, and the words encoded so far."""
 
@@ -147,12 +153,15 @@ class _Vocabulary:
                 ids.update(zip(own[stretch], self._merge(sql, own[stretch])))
         self.words.update((word, b"".join(map(ids.__getitem__, own))) for word, own in cut.items())
 
-    def encode(self, texts: list[str], pattern: regex.Pattern) -> list[bytes]:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text."""
         if len(self.words) > REMEMBERED:
             self.words.clear()
-        split = [pattern.findall(text) for text in texts]
-        self.learn(set().union(*split) - self.words.keys())
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        split = [_stretches(text) for text in texts]
+        cut = {stretch: PATTERN.findall(stretch) for stretch in set().union(*split) - self.words.keys()}
+        self.learn(set().union(*cut.values()) - self.words.keys())
+        self.words.update((stretch, b"".join(map(self.words.__getitem__, words))) for stretch, words in cut.items() if len(words) != 1)
+        return [b"".join(map(self.words.__getitem__, stretches)) for stretches in split]
 
     def decode(self, texts: list[bytes]) -> list[bytes]:
         ids = np.frombuffer(b"".join(texts), "<u4").astype(np.int32)
@@ -181,13 +190,13 @@ def _slices(sizes: list[int], most: int) -> Iterator[slice]:
             start, held = k, 0
 
 
-def _encode(ranks_path: str, pattern: str):
+def _encode(ranks_path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, split = _vocabulary(ranks_path), regex.compile(pattern)
+        vocabulary = _vocabulary(ranks_path)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for own in _slices([len(text) for text in texts], SLICE):
-                ids = vocabulary.encode(texts[own], split)
+                ids = vocabulary.encode(texts[own])
                 yield pa.record_batch([batch.column(0)[own], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return run
@@ -205,8 +214,7 @@ def _decode(ranks_path: str):
     return run
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = PATTERN,
-                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id, ids``: every whole text's token ids, packed as little-endian 32-bit values.
 
     ``ranks_path`` names a file with a token in base64 and its rank on each line.  A null or
@@ -214,7 +222,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = PATTERN,
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text"))
-    return rows.mapInArrow(_encode(ranks_path, pattern), "doc_id long, ids binary")
+    return rows.mapInArrow(_encode(ranks_path), "doc_id long, ids binary")
 
 
 def decode_ids(tokens: DataFrame, ranks_path: str) -> DataFrame:

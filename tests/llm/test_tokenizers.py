@@ -32,9 +32,9 @@ def _frame(spark, texts):
 def test_byte_level_ids_equal_the_library_and_decode_to_the_text(spark, monkeypatch, slice_size):
     texts = _odd_texts()
     vocabulary = byte_bpe._Vocabulary(byte_ranks())
-    library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
     monkeypatch.setattr(byte_bpe, "SLICE", slice_size)
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in vocabulary.encode([t or "" for t in texts], byte_bpe.regex.compile(byte_bpe.PATTERN))] == [
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in vocabulary.encode([t or "" for t in texts])] == [
         library.encode_ordinary(t or "") for t in texts]
     rows = decode_ids(encode_texts(_frame(spark, texts), byte_ranks()), byte_ranks()).collect()
     assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == {k: library.encode_ordinary(t or "") for k, t in enumerate(texts)}
