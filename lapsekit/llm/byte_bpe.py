@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 # Contractions, then runs of letters, digits or other signs with a blank before them, then white space.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-UNUSUAL = regex.compile(r"\s |\0")
 
 SHORT = 64  # bytes up to which a word merges one pair at a time
-ROWS = 200_000  # bytes of new words in one query
-REMEMBERED = 500_000  # words whose ids a Python process keeps
-SLICE = 1_000_000  # characters encoded, and tokens decoded, at once
+ROWS = 400_000  # bytes of new words in one query
+REMEMBERED = 400_000  # words met last whose ids a Python process keeps, and as many met before them
+CHARACTERS = 4_000_000  # encoded at once
+TOKENS = 1_000_000  # decoded at once
 
 # Rows know their right neighbour.  A token that is merged into the one before it stays as a row without an id.
 MERGE_ONE = """
@@ -76,14 +76,8 @@ WITH RECURSIVE state(word, pos, id) USING KEY (word, pos) AS (
    FROM merged))
 SELECT word, list(id ORDER BY pos) AS ids FROM state WHERE id IS NOT NULL GROUP BY word ORDER BY word"""
 
-JOIN_TOKENS = """
-SELECT text, string_agg(letters, '' ORDER BY pos) AS letters
-FROM tokens JOIN vocabulary USING (id) GROUP BY text ORDER BY text"""
-
-
-def _stretches(text: str) -> list[str]:
-    """The text, cut at blanks: the pattern starts a word at each blank that follows no white space."""
-    return PATTERN.findall(text) if UNUSUAL.search(text) else text.replace(" ", "\0 ").split("\0")
+JOIN_TOKENS = "SELECT coalesce(string_agg(letters, '' ORDER BY pos), '') FROM tokens JOIN vocabulary USING (id)"
+END, END_LETTER = -1, "\u0100"  # between two texts; bytes are the letters below it
 
 
 class _Vocabulary:
@@ -103,13 +97,14 @@ class _Vocabulary:
                     merges.append((*pair, rank))
         self.inside = inside
         self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         first, second, merged = (pa.array(column, pa.int32()) for column in zip(*merges))
         lower = {(a, b) for a, b, rank in merges if rank < max(a, b)}  # pairs that merge before one of their parts would arise
         self._store("merges", first=first, second=second, merged=merged, doubles=[(rank, rank) in lower for *_, rank in merges])
         self._store("lower_pairs", **{name: pa.array(column, pa.int32()) for name, column in zip(("first", "second"), zip(*lower))})
-        self._store("vocabulary", id=pa.array(self.ranks.values(), pa.int32()),
-                    letters=[token.decode("latin-1") for token in self.ranks])
+        self._store("vocabulary", id=pa.array([END, *self.ranks.values()], pa.int32()),
+                    letters=[END_LETTER, *(token.decode("latin-1") for token in self.ranks)])
 
     def _store(self, name: str, **columns) -> None:
         self.db.register("given", pa.table(columns))
@@ -156,23 +151,22 @@ class _Vocabulary:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
         if len(self.words) > REMEMBERED:
-            self.words.clear()
-        split = [_stretches(text) for text in texts]
-        cut = {stretch: PATTERN.findall(stretch) for stretch in set().union(*split) - self.words.keys()}
-        self.learn(set().union(*cut.values()) - self.words.keys())
-        self.words.update((stretch, b"".join(map(self.words.__getitem__, words))) for stretch, words in cut.items() if len(words) != 1)
-        return [b"".join(map(self.words.__getitem__, stretches)) for stretches in split]
+            self.words, self.older_words = {}, self.words
+        split = [PATTERN.findall(text) for text in texts]
+        new = set().union(*split) - self.words.keys()
+        known = new & self.older_words.keys()
+        self.words.update((word, self.older_words[word]) for word in known)
+        self.learn(new - known)
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
     def decode(self, texts: list[bytes]) -> list[bytes]:
-        ids = np.frombuffer(b"".join(texts), "<u4").astype(np.int32)
-        owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) // 4 for text in texts])
-        parts: list[list[bytes]] = [[] for _ in texts]
-        for k in range(0, len(ids), SLICE):
-            own = ids[k : k + SLICE]
-            found = self._query(JOIN_TOKENS, "tokens", text=owner[k : k + SLICE], pos=np.arange(len(own), dtype=np.int32), id=own)
-            for text, letters in zip(found["text"].to_pylist(), found["letters"].to_pylist()):
-                parts[text].append(letters.encode("latin-1"))
-        return [b"".join(own) for own in parts]
+        """The bytes of each text's packed ids."""
+        ids = np.frombuffer(np.array([END], "<i4").tobytes().join(texts), "<i4")
+        letters = []
+        for k in range(0, len(ids), TOKENS):
+            own = ids[k : k + TOKENS]
+            letters += self._query(JOIN_TOKENS, "tokens", pos=np.arange(len(own), dtype=np.int32), id=own)[0].to_pylist()
+        return [text.encode("latin-1") for text in "".join(letters).split(END_LETTER)]
 
 
 @functools.cache
@@ -195,7 +189,7 @@ def _encode(ranks_path: str):
         vocabulary = _vocabulary(ranks_path)
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for own in _slices([len(text) for text in texts], SLICE):
+            for own in _slices([len(text) for text in texts], CHARACTERS):
                 ids = vocabulary.encode(texts[own])
                 yield pa.record_batch([batch.column(0)[own], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
@@ -207,7 +201,7 @@ def _decode(ranks_path: str):
         vocabulary = _vocabulary(ranks_path)
         for batch in batches:
             ids = batch.column(1).to_pylist()
-            for own in _slices([len(x) // 4 for x in ids], SLICE):
+            for own in _slices([len(x) // 4 for x in ids], TOKENS):
                 texts = pa.array(vocabulary.decode(ids[own]), pa.binary())
                 yield pa.record_batch([batch.column(0)[own], batch.column(1)[own], texts], ["doc_id", "ids", "decoded"])
 

@@ -28,16 +28,19 @@ def _frame(spark, texts):
     return spark.createDataFrame([(k, t, "i", "d", "w") for k, t in enumerate(texts)], SCHEMA).repartition(4)
 
 
-@pytest.mark.parametrize("slice_size", [byte_bpe.SLICE, 1000])
-def test_byte_level_ids_equal_the_library_and_decode_to_the_text(spark, monkeypatch, slice_size):
+@pytest.mark.parametrize("at_once", [1_000_000, 1000])
+def test_byte_level_ids_equal_the_library_and_decode_to_the_text(spark, monkeypatch, at_once):
     texts = _odd_texts()
     vocabulary = byte_bpe._Vocabulary(byte_ranks())
     library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    monkeypatch.setattr(byte_bpe, "SLICE", slice_size)
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in vocabulary.encode([t or "" for t in texts])] == [
-        library.encode_ordinary(t or "") for t in texts]
+    for limit in ("CHARACTERS", "TOKENS", "ROWS", "REMEMBERED"):
+        monkeypatch.setattr(byte_bpe, limit, at_once)
+    expected = [library.encode_ordinary(t or "") for t in texts]
+    found = [vocabulary.encode([t or ""])[0] for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+    assert [text.decode() for text in vocabulary.decode(found)] == [t or "" for t in texts]
     rows = decode_ids(encode_texts(_frame(spark, texts), byte_ranks()), byte_ranks()).collect()
-    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == {k: library.encode_ordinary(t or "") for k, t in enumerate(texts)}
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in rows} == dict(enumerate(expected))
     assert {r.doc_id: bytes(r.decoded).decode() for r in rows} == {k: t or "" for k, t in enumerate(texts)}
 
 
