@@ -12,6 +12,7 @@ from lapsekit.llm.decontaminate import find_leaks
 from lapsekit.llm.license_rules import scan_licenses
 from lapsekit.llm.nearest import nearest_neighbours
 from lapsekit.llm.packing import pack_documents
+from lapsekit.llm.runs import find_runs, longest_run
 from lapsekit.llm.similarity_join import near_duplicates
 from lapsekit.llm.token_counts import count_tokens
 from lapsekit.llm.toxicity import score_toxicity
@@ -84,3 +85,15 @@ def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = decode_ids(encode_texts(_table(spark, tables_dir, "documents"), byte_ranks()), byte_ranks())
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, with digests of all runs and of the text without repetitions."""
+    found = find_runs(docs).withColumn("longest", longest_run())
+    length, period = -F.col("longest.shorter"), F.col("longest.period")
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda r: F.concat(r, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
