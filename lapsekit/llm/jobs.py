@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsekit.llm.alignment import align_tokens
 from lapsekit.llm.byte_bpe import decode_ids, encode_texts
 from lapsekit.llm.decontaminate import find_leaks
 from lapsekit.llm.license_rules import scan_licenses
@@ -97,3 +98,9 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
         period.alias("period"), F.floor(1000 * length / period).cast("long").alias("exponent_milli"),
         F.sha2(F.array_join(F.transform(listed, lambda r: F.concat(r, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def tokenizer_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align the tokens of a byte-level tokenizer with those of a sentence-piece one in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return align_tokens(_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
