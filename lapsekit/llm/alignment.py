@@ -15,73 +15,53 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import re
-import struct
+import json
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsekit.llm.byte_bpe import PATTERN
 from lapsekit.llm.tokens import _LETTERS
 from lapsekit.session import work_path
 
 PIECE = 1 << 16  # ends merged at once
 CHARACTERS = 2_000_000  # of the texts aligned at once
-REMEMBERED = 300_000  # words whose ids a Python process keeps
 FREQUENT = 1 << 18  # pairs whose counts go to all tasks, at most
 BLANK = "▁"  # stands for a blank in sentence pieces
-UNUSUAL = re.compile(r"\s |[\0▁]|^\s|\s$")
 
 
 class _Tokenizers:
-    """Both tokenizers, with the bytes of each of their tokens."""
+    """Both tokenizers, with the sizes of their tokens in bytes."""
 
     def __init__(self, path_a: str, path_b: str):
-        import sentencepiece
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_file(path_a)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
+        vocabulary = json.loads(Path(path_a).read_text())["model"]["vocab"]
         letters = {letter: byte for byte, letter in _LETTERS.items()}
-        vocabulary = self.a.get_vocab(with_added_tokens=True)
-        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
-        for token, k in vocabulary.items():
-            self.bytes_a[k] = bytes(map(letters.__getitem__, token)) if letters.keys() >= set(token) else token.encode()
+        special = {x["content"] for x in json.loads(Path(path_a).read_text())["added_tokens"]}
+        ranks = {bytes(map(letters.__getitem__, token)): k for token, k in vocabulary.items() if token not in special}
+        self.a = tiktoken.Encoding("a", pat_str=PATTERN.pattern, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=path_b)
         pieces = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(k) else p.replace(BLANK, " ").encode() for k, p in enumerate(pieces)]
-        self.sizes_a, self.sizes_b = (np.array([len(x) for x in own], np.int64) for own in (self.bytes_a, self.bytes_b))
-        # no piece spans a blank behind another sign, so words may be encoded one by one
-        self.by_word = not any(BLANK in p.lstrip(BLANK) for p in pieces)
-        self.words: dict[str, tuple[bytes, bytes]] = {}
-
-    def _encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
-        """Packed ids of a blank and each text under A and B; none if their bytes differ from these."""
-        for text, own_a, b in zip(texts, self.a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False),
-                                  self.b.encode(texts, num_threads=1)):
-            a, raw = own_a.ids, b" " + text.encode()
-            if b"".join(map(self.bytes_a.__getitem__, a)) == raw == b"".join(map(self.bytes_b.__getitem__, b)):
-                yield struct.pack(f"<{len(a)}i", *a), struct.pack(f"<{len(b)}i", *b)
+        self.sizes_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes_a[list(ranks.values())] = [len(token) for token in ranks]
+        self.sizes_b = np.array([len(piece) for piece in self.bytes_b], np.int64)
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of a blank and each text under A and B; none if B's bytes differ from these.  A keeps all bytes."""
+        none = np.zeros(0, np.int32)
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
+            text = " " + text
+            if b and b"".join(map(self.bytes_b.__getitem__, b)) == text.encode():
+                yield self.a.encode_to_numpy(text, disallowed_special=()).astype(np.int32), np.array(b, np.int32)
             else:
-                yield b"", b""
-
-    def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        split = [[] if not text else text.split(" ") if self.by_word and not UNUSUAL.search(text) else [text] for text in texts]
-        new = list(set().union(*split) - self.words.keys())
-        self.words.update(zip(new, self._encode(new)))
-        result = []
-        for words in split:
-            pairs = [self.words[word] for word in words]
-            whole = all(a for a, _ in pairs)
-            result.append(tuple(b"".join([pair[k] for pair in pairs]) if whole else b"" for k in (0, 1)))
-        return result
+                yield none, none
 
 
 @functools.cache
@@ -113,11 +93,11 @@ def overlaps(ends_a: np.ndarray, ends_b: np.ndarray, piece: int = PIECE) -> Iter
     for diagonal in [*range(piece, len(ends_a) + len(ends_b), piece), len(ends_a) + len(ends_b)]:
         next_i, next_j = split_point(ends_a, ends_b, diagonal)
         own_a, own_b = ends_a[i:next_i], ends_b[j:next_j]
-        ends = np.union1d(own_a, own_b)
-        a, b = np.searchsorted(own_a, ends), np.searchsorted(own_b, ends)
-        both = np.zeros(len(ends), bool)
-        both[np.searchsorted(ends, own_a[np.isin(own_a, own_b, assume_unique=True)])] = True
-        yield a + i, b + j, both
+        ends = np.sort(np.concatenate([own_a, own_b]), kind="stable")
+        last = np.append(ends[1:] != ends[:-1], True)[: len(ends)]
+        both = ~np.append(True, last[:-1])[last] if len(ends) else last
+        ends = ends[last]
+        yield np.searchsorted(own_a, ends) + i, np.searchsorted(own_b, ends) + j, both
         i, j = next_i, next_j
 
 
@@ -125,9 +105,9 @@ class Aligned:
     """The tokens of some texts, their overlaps and the groups between common ends."""
 
     def __init__(self, tokenizers: _Tokenizers, texts: list[str]):
-        pairs = tokenizers.encode(texts)
-        self.a, self.b = (np.frombuffer(b"".join([p[k] for p in pairs]), "<i4") for k in (0, 1))
-        self.n_a, self.n_b = (np.array([len(p[k]) // 4 for p in pairs], np.int64) for k in (0, 1))
+        ids = list(zip(*tokenizers.encode(texts)))
+        self.a, self.b = (np.concatenate(own) for own in ids)
+        self.n_a, self.n_b = (np.array([len(x) for x in own], np.int64) for own in ids)
         found = list(overlaps(np.cumsum(tokenizers.sizes_a[self.a]), np.cumsum(tokenizers.sizes_b[self.b])))
         self.link_a, self.link_b, self.closes = (np.concatenate([piece[k] for piece in found]) for k in range(3))
         self.text = np.repeat(np.arange(len(texts)), self.n_a)[self.link_a]
@@ -190,7 +170,7 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, frequent: int = FREQ
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """How the tokens of A and B lie over each other in every document, and how usual their pairs are.
 
-    ``path_a`` names a byte-level ``.json`` file of tokenizers, ``path_b`` a ``.model`` file of
+    ``path_a`` names a byte-level ``.json`` file of tokenizers whose ids follow the order of its merges, ``path_b`` a ``.model`` file of
     sentencepiece.  Both get a blank before the text.  A text that is null or empty, or whose
     bytes one of them doesn't keep, has no tokens: its numbers are 0 and its digest is ''.
     ``n_best`` counts overlaps of pairs that are the most frequent for their id of B, ties

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 SHORT = 64  # bytes up to which a word merges one pair at a time
-ROWS = 400_000  # bytes of new words in one query
-REMEMBERED = 400_000  # words met last whose ids a Python process keeps, and as many met before them
-CHARACTERS = 4_000_000  # encoded at once
+ROWS = 200_000  # bytes of new words in one query
+REMEMBERED = 250_000  # words met last whose ids a Python process keeps, and as many met before them
+CHARACTERS = 2_000_000  # encoded at once
 TOKENS = 1_000_000  # decoded at once
 
 # Rows know their right neighbour.  A token that is merged into the one before it stays as a row without an id.

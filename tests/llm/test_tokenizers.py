@@ -92,7 +92,7 @@ def _plain_alignment(texts):
 @pytest.mark.parametrize("frequent", [alignment.FREQUENT, 5])
 def test_alignment_equals_a_comparison_of_all_tokens(spark, frequent):
     texts = [t for t in _odd_texts() if len(t or "") < 3000]
-    texts += [" ".join(t.split()) for t in texts if t] + ["the cat sat on it. " * 60, "<|endoftext|> <s> a"]
+    texts += [" ".join(t.split()) for t in texts + _odd_texts(8) if t and len(t) < 3000] + ["the cat sat on it. " * 60, "<|endoftext|> <s> a"]
     plain = _plain_alignment(texts)
     counts = Counter(link for *_, links, _ in plain for link in links)
     most = {}
