@@ -1,10 +1,9 @@
-"""Churn learners, out-of-fold scores and ensembles on MLlib.
+"""Churn learners on MLlib.
 
 A fitted churn model is always a ``PipelineModel`` whose first stage is the
 fitted :class:`~lapsekit.operators.prepare.ChurnPreparationModel`, so
 preparation learned on training rows travels with the model and nothing is
-refitted at scoring time.  Ensembles are pipelines of built-in stages plus
-two small column stages, so they save and load like any MLlib model.
+refitted at scoring time.  It saves and loads like any MLlib model.
 
 Independent fits (folds, learners, trials) are submitted from a small thread
 pool: each is a distributed Spark job, and running several at once keeps the
@@ -13,6 +12,7 @@ executors busy when a single fit is too small to use them all.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -25,14 +25,14 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsekit.operators.prepare import ChurnPreparation, ChurnPreparationModel
+from lapsekit.operators.boosting import BoostedTrees, Boosting, fit_boosted
+from lapsekit.operators.prepare import ChurnPreparation
 from lapsekit.operators.small import collect_bounded
 from lapsekit.sources.schemas import KEY
 
@@ -57,7 +57,7 @@ WEIGHTING = {"logistic": "balanced", "tree": "balanced", "forest": "balanced", "
              "leafcapped": "boost", "advice": "none", "plain": "none"}
 
 BASE_LEARNERS = ["forest", "boosted", "leafcapped"]
-VOTE_WEIGHTS = {"forest": 1.0, "boosted": 2.0, "leafcapped": 2.0}
+BOOSTED = {"boosted", "leafcapped"}  # fitted together, by lapsekit.operators.boosting
 
 
 class UnknownSetting(ValueError):
@@ -200,10 +200,24 @@ def placed(train: DataFrame, rows: int) -> DataFrame:
     return train.repartition(max(1, math.ceil(rows / ROWS_PER_PARTITION)), place).sortWithinPartitions(place)
 
 
+def boosting(kind: str, params: dict | None = None, seed: int = SEED) -> Boosting:
+    """Settings of a boosted learner; ``params`` override its preset."""
+    p = {**PRESETS[kind], **(params or {})}
+    share, capped = str(p.get("featureSubsetStrategy", "1.0")), kind == "leafcapped"
+    return Boosting(rounds=int(p["maxIter"]), rate=float(p.get("stepSize", 0.1)), depth=int(p["maxDepth"]),
+                    leaves=int(p["num_leaves"]) if capped else None, row_sample=float(p.get("subsamplingRate", 1.0)),
+                    feature_sample=1.0 if share == "all" else float(share), least_rows=int(p.get("minInstancesPerNode", 1)),
+                    least_weight=1e-3 if capped else 1.0, penalty=0.0 if capped else 1.0, seed=seed)
+
+
 def fit_learner(train: DataFrame, kind: str, params: dict | None = None, seed: int = SEED,
                 prep: ChurnPreparation | None = None, prefix: str = "") -> PipelineModel:
     """Fit preparation and one learner on ``train`` (which holds raw columns and ``label``)."""
     prep_model = (prep or ChurnPreparation()).fit(train)
+    if kind in BOOSTED:
+        rows = prep_model.transform(train).select(F.lit(0).alias("set"), F.col(KEY).alias("row"), vector_to_array(FEATURES).alias("features"), LABEL, F.lit(True).alias("train"))
+        trees = fit_boosted(rows, [boosting(kind, params, seed)])[0][0, 0]
+        return PipelineModel(stages=[prep_model, BoostedTrees(trees=json.dumps(trees), outputCol=f"{prefix}churn_probability")])
     counts = class_counts(train)
     wexpr, wsum = weight_expr(WEIGHTING.get(kind, "none"), counts)
     data = prep_model.transform(placed(train, sum(counts.values()))).select(
@@ -217,25 +231,6 @@ def fit_learner(train: DataFrame, kind: str, params: dict | None = None, seed: i
                                                                 outputCol=f"{prefix}churn_probability")])
 
 
-def _fit_many(train: DataFrame, prep_model: ChurnPreparationModel, kinds: Sequence[str],
-              params: dict[str, dict] | None, seed: int, parallelism: int) -> list:
-    counts = class_counts(train)
-    base = prep_model.transform(placed(train, sum(counts.values()))).select(
-        FEATURES, F.col(LABEL).cast("double").alias(LABEL)).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def one(kind):
-        wkind = WEIGHTING.get(kind, "none")
-        wexpr, wsum = weight_expr(wkind, counts)
-        data = base.withColumn(WEIGHT, wexpr)
-        return classifier(kind, (params or {}).get(kind), prefix=f"{kind}_", seed=seed,
-                          weighted=wkind != "none", sum_weight=wsum).fit(data)
-
-    try:
-        return run_parallel([lambda k=k: one(k) for k in kinds], parallelism)
-    finally:
-        base.unpersist()
-
-
 def fit_concurrency(rows: int, requested: int) -> int:
     """How many independent fits to run at once for a training set of ``rows`` rows.
 
@@ -257,114 +252,6 @@ def run_parallel(tasks: Sequence[Callable], parallelism: int = 4) -> list:
         return list(pool.map(lambda t: t(), tasks))
 
 
-def _prep(prep: ChurnPreparation | None) -> ChurnPreparation:
-    return prep.copy() if prep is not None else ChurnPreparation()
-
-
-def base_ensemble(train: DataFrame, kinds: Sequence[str] = BASE_LEARNERS, params: dict | None = None,
-                  seed: int = SEED, parallelism: int = 3,
-                  prep: ChurnPreparation | None = None) -> tuple[ChurnPreparationModel, list]:
-    prep_model = _prep(prep).fit(train)
-    return prep_model, _fit_many(train, prep_model, kinds, params, seed, parallelism)
-
-
-def _probability_stages(kinds: Sequence[str]) -> list:
-    return [VectorElement(inputCol=f"{k}_probability", outputCol=f"p_{k}") for k in kinds]
-
-
-def fit_voting(train: DataFrame, weights: dict[str, float] = VOTE_WEIGHTS, voting: str = "soft",
-               params: dict | None = None, seed: int = SEED, parallelism: int = 3,
-               prep: ChurnPreparation | None = None) -> PipelineModel:
-    _check(voting, {"soft", "hard"})
-    kinds = list(weights)
-    prep_model, models = base_ensemble(train, kinds, params, seed, parallelism, prep)
-    vote = WeightedVote(inputCols=[f"p_{k}" for k in kinds], weights=[weights[k] for k in kinds], voting=voting)
-    return PipelineModel(stages=[prep_model, *models, *_probability_stages(kinds), vote])
-
-
-def out_of_fold_scores(train: DataFrame, folds: DataFrame, kinds: Sequence[str] = BASE_LEARNERS,
-                       params: dict | None = None, seed: int = SEED, key: str = KEY,
-                       parallelism: int = 8, prep: ChurnPreparation | None = None) -> DataFrame:
-    """One probability per customer and learner from models that never saw that customer.
-
-    ``folds`` maps each key to its fold.  Preparation is refitted on each
-    training part; every (fold, learner) fit is an independent job, run
-    ``parallelism`` at a time.  Returns (key, learner, fold, label, probability).
-    """
-    data = train.join(folds.select(key, "fold"), key).persist(StorageLevel.MEMORY_AND_DISK)
-    fold_ids = sorted(r["fold"] for r in collect_bounded(data.select("fold").distinct(), 1000, "folds"))
-    parallelism = fit_concurrency(sum(class_counts(data).values()), parallelism)
-    preps = run_parallel([lambda i=i: _prep(prep).fit(data.where(F.col("fold") != i)) for i in fold_ids],
-                         parallelism)
-    prep_of = dict(zip(fold_ids, preps))
-
-    def one(i, kind):
-        part = data.where(F.col("fold") != i)
-        return _fit_many(part, prep_of[i], [kind], params, seed, parallelism=1)[0]
-
-    jobs = [(i, k) for i in fold_ids for k in kinds]
-    models = run_parallel([lambda i=i, k=k: one(i, k) for i, k in jobs], parallelism)
-    by_fold: dict = {}
-    for (i, k), m in zip(jobs, models):
-        by_fold.setdefault(i, []).append(m)
-    parts = []
-    for i in fold_ids:
-        held = data.where(F.col("fold") == i)
-        scored = PipelineModel(stages=[prep_of[i], *by_fold[i], *_probability_stages(kinds)]).transform(held)
-        parts.append(scored.select(
-            key, F.col("fold").cast("int").alias("fold"), F.col(LABEL).cast("int").alias(LABEL),
-            F.inline(F.array(*[F.struct(F.lit(k).alias("learner"), F.col(f"p_{k}").alias("probability"))
-                               for k in kinds]))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(key, "learner", "fold", LABEL, "probability")
-
-
-def fit_stacking(train: DataFrame, folds: DataFrame, kinds: Sequence[str] = BASE_LEARNERS,
-                 params: dict | None = None, seed: int = SEED, key: str = KEY, meta_iter: int = 1000,
-                 parallelism: int = 4, prep: ChurnPreparation | None = None) -> PipelineModel:
-    """Stacking: a balanced logistic meta-model over the base learners' out-of-fold probabilities.
-
-    The out-of-fold table is checkpointed before the meta fit; the base
-    learners are then refitted on all training rows.
-    """
-    from lapsekit.session import cut_lineage
-
-    oof = out_of_fold_scores(train, folds, kinds, params, seed, key, parallelism, prep)
-    wide = oof.groupBy(key, LABEL).pivot("learner", list(kinds)).agg(F.first("probability"))
-    meta_rows = cut_lineage(wide.select(
-        array_to_vector(F.array(*[F.col(k) for k in kinds])).alias("meta_features"),
-        F.col(LABEL).cast("double").alias(LABEL)))
-    counts = class_counts(meta_rows)
-    wexpr, wsum = weight_expr("balanced", counts)
-    meta = LogisticRegression(featuresCol="meta_features", labelCol=LABEL, weightCol=WEIGHT, maxIter=meta_iter,
-                              regParam=1.0 / wsum, elasticNetParam=0.0, standardization=False,
-                              probabilityCol="probability", rawPredictionCol="raw",
-                              predictionCol="prediction").fit(meta_rows.withColumn(WEIGHT, wexpr))
-    prep_model, models = base_ensemble(train, kinds, params, seed, parallelism=min(parallelism, len(kinds)),
-                                       prep=prep)
-    assemble = VectorAssembler(inputCols=[f"p_{k}" for k in kinds], outputCol="meta_features")
-    return PipelineModel(stages=[prep_model, *models, *_probability_stages(kinds), assemble, meta,
-                                 VectorElement(inputCol="probability", outputCol="churn_probability")])
-
-
-def fit_model(train: DataFrame, strategy: str, folds: DataFrame | None = None, params: dict | None = None,
-              seed: int = SEED, key: str = KEY, parallelism: int = 4,
-              prep: ChurnPreparation | None = None) -> PipelineModel:
-    """Fit a churn model by strategy name: an ensemble or a single learner."""
-    _check(strategy, {"stacking", "voting", "hard_voting", "logistic", "tree", "forest", "boosted", "leafcapped"})
-    if strategy == "stacking":
-        if folds is None:
-            from lapsekit.operators.split import stratified_kfold
-            folds = stratified_kfold(train.select(key, LABEL), label=LABEL)
-        return fit_stacking(train, folds, params=params, seed=seed, key=key, parallelism=parallelism, prep=prep)
-    if strategy in ("voting", "hard_voting"):
-        return fit_voting(train, voting="soft" if strategy == "voting" else "hard", params=params, seed=seed,
-                          prep=prep)
-    return fit_learner(train, strategy, (params or {}).get(strategy), seed, prep=_prep(prep))
-
-
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Apply a fitted churn model; adds ``churn_probability`` in [0, 1]."""
     out = model.transform(df)
@@ -424,46 +311,3 @@ def fit_plain(train: DataFrame, inputs: Sequence[str], kind: str, params: dict,
 def importances(model: PipelineModel) -> list[float]:
     clf = model.stages[1]
     return [float(v) for v in clf.featureImportances.toArray()]
-
-
-STRATEGIES = {"stacking", "voting", "hard_voting", "logistic", "tree", "forest", "boosted", "leafcapped"}
-SPLITS = {"stratified_kfold", "kfold", "holdout"}
-TUNINGS = {None, "none", "grid", "random", "adaptive"}
-
-
-def cross_validated_predictions(data: DataFrame, folds: DataFrame, strategy: str, params: dict | None = None,
-                                seed: int = SEED, key: str = KEY, parallelism: int = 2,
-                                model_dir: str | None = None, prep: ChurnPreparation | None = None,
-                                validated: set[int] | None = None) -> DataFrame:
-    """Fit ``strategy`` once per fold on the other folds and score the held-out fold.
-
-    ``validated`` names the folds to hold out, by default all of them.
-
-    Every fold's fitted model is kept under ``model_dir`` when given.
-    Returns (key, fold, label, probability) for every row, each scored once.
-    """
-    _check(strategy, STRATEGIES)
-    joined = data.join(folds.select(key, "fold"), key).persist(StorageLevel.MEMORY_AND_DISK)
-    fold_ids = sorted(r["fold"] for r in collect_bounded(joined.select("fold").distinct(), 1000, "folds")
-                      if validated is None or r["fold"] in validated)
-    parallelism = fit_concurrency(sum(class_counts(joined).values()), parallelism)
-
-    def one(i):
-        train = joined.where(F.col("fold") != i).drop("fold")
-        inner = None
-        if strategy == "stacking":
-            from lapsekit.operators.split import stratified_kfold
-            inner = stratified_kfold(train.select(key, LABEL), label=LABEL)
-        model = fit_model(train, strategy, inner, params, seed, key, parallelism=4, prep=prep)
-        if model_dir:
-            model.write().overwrite().save(f"{model_dir}/fold={i}")
-        held = joined.where(F.col("fold") == i)
-        return model.transform(held).select(key, F.col("fold").cast("int").alias("fold"),
-                                            F.col(LABEL).cast("int").alias(LABEL),
-                                            F.col("churn_probability").alias("probability"))
-
-    parts = run_parallel([lambda i=i: one(i) for i in fold_ids], parallelism)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lapsekit.functions import scores as S
 from lapsekit.functions.advice import action_plan, feedback
 from lapsekit.functions.labels import churn_label
+from lapsekit.operators import ensembles as E
 from lapsekit.operators import learners as L
 from lapsekit.operators.prepare import ChurnPreparation
 from lapsekit.operators.selection import top_importances
@@ -40,7 +41,7 @@ def labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
 def out_of_fold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = labelled(spark, tables_dir)
     folds = stratified_kfold(c.select(KEY, L.LABEL), label=L.LABEL)
-    return L.out_of_fold_scores(c, folds)
+    return E.out_of_fold_scores(c, folds)
 
 
 def fit_advice_model(train: DataFrame, seed: int = L.SEED) -> PipelineModel:

@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from lapsekit.functions.labels import churn_label
+from lapsekit.operators import ensembles as E
 from lapsekit.operators import learners as L
 from lapsekit.operators.prepare import ChurnPreparation, ChurnPreparationModel
 from lapsekit.operators.split import stratified_kfold
@@ -66,7 +67,7 @@ def test_a_customer_scores_the_same_alone(spark, labelled):
 
 def test_stacking_saves_as_one_model(spark, labelled):
     folds = stratified_kfold(labelled.select("CLIENTNUM", "label"), 3, label="label")
-    model = L.fit_stacking(labelled, folds, params=TINY, parallelism=3)
+    model = E.fit_stacking(labelled, folds, params=TINY)
     probs = _probs(model, labelled)
     assert all(0.0 <= p <= 1.0 for p in probs.values())
     path = tempfile.mkdtemp(prefix="stack-") + "/m"
@@ -76,7 +77,7 @@ def test_stacking_saves_as_one_model(spark, labelled):
 
 def test_unknown_strategy_fails(spark, labelled):
     with pytest.raises(L.UnknownSetting):
-        L.fit_model(labelled, "bagging")
+        E.fit_model(labelled, "bagging")
 
 
 def test_request_stream_equals_batch_and_survives_restart(spark, labelled):
