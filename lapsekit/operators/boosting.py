@@ -69,15 +69,15 @@ class _Growing:
     def begin(self) -> None:
         size = 2 ** (self.settings.depth + 1) - 1
         self.feature, self.cell, self.gain = np.full(size, -1), np.zeros(size, np.int64), np.zeros(size)
-        self.value = np.zeros(size)
+        self.value, self.open = np.zeros(size), np.array([0])  # the nodes of the next level
         draw = np.random.default_rng([self.settings.seed, len(self.trees)])
         count = max(1, round(self.settings.feature_sample * len(self.edges)))
         self.allowed = np.isin(self.feature_of, draw.choice(len(self.edges), count, replace=False))
         self.allowed[self.starts[1:] - 1] = False  # nothing lies behind a feature's last bin
 
-    def grow(self, level: int, sums: np.ndarray) -> None:
-        """Split the nodes of a level, given the gradients, second derivatives and rows of each bin."""
-        s, first = self.settings, 2 ** level - 1
+    def grow(self, sums: np.ndarray) -> None:
+        """Split the open nodes, given the gradients, second derivatives and rows of each one's bins."""
+        s = self.settings
         running = np.cumsum(sums, axis=2)
         before = np.concatenate([np.zeros((*running.shape[:2], 1)), running], axis=2)[:, :, self.starts[:-1]]
         left = running - before[:, :, self.feature_of]
@@ -91,13 +91,14 @@ class _Growing:
         fits = (np.minimum(left[1], right[1]) >= s.least_weight) & (np.minimum(left[2], right[2]) >= s.least_rows)
         gain[~(fits & self.allowed)] = 0.0
         best = gain.argmax(axis=1)
-        for k, cell in enumerate(best.tolist()):
-            node = first + k
-            if level == 0:
-                self.value[0] = self._leaf(whole[:, 0, 0])
+        if self.open[0] == 0:
+            self.value[0] = self._leaf(whole[:, 0, 0])
+        for k, (node, cell) in enumerate(zip(self.open.tolist(), best.tolist())):
             if gain[k, cell] > 1e-9:
                 self.feature[node], self.cell[node], self.gain[node] = self.feature_of[cell], cell, gain[k, cell]
                 self.value[2 * node + 1], self.value[2 * node + 2] = self._leaf(left[:, k, cell]), self._leaf(right[:, k, cell])
+        split = self.open[self.feature[self.open] >= 0]
+        self.open = np.sort(np.concatenate([2 * split + 1, 2 * split + 2]))
 
     def _leaf(self, sums: np.ndarray) -> float:
         return float(-self.settings.rate * sums[0] / (sums[1] + self.settings.penalty + 1e-12))
@@ -157,14 +158,17 @@ class _Block:
     margins: np.ndarray
 
 
-def _sums(block: _Block, k: int, settings: Boosting, weight: float, tree: int, size: int, feature: np.ndarray, cell: np.ndarray, level: int) -> np.ndarray:
-    """Gradients, second derivatives and rows per node of a level and bin."""
-    node = _nodes(feature, cell, block.cells, level) - (2 ** level - 1)
+def _sums(block: _Block, k: int, settings: Boosting, weight: float, tree: int, size: int, feature: np.ndarray,
+          cell: np.ndarray, nodes: np.ndarray, level: int) -> np.ndarray:
+    """Gradients, second derivatives and rows per open node and bin."""
+    place = np.full(2 ** (level + 1) - 1, -1)
+    place[nodes] = np.arange(len(nodes))
+    node = place[_nodes(feature, cell, block.cells, level)]
     own = np.flatnonzero((node >= 0) & block.train & _drawn(block.rows, settings.row_sample, settings.seed, tree))
     label, p = block.label[own], 1 / (1 + np.exp(-block.margins[k, own]))
     w = np.where(label > 0, weight, 1.0)
     places = (node[own, None] * size + block.cells[own]).ravel()
-    width, n = block.cells.shape[1], 2 ** level * size
+    width, n = block.cells.shape[1], len(nodes) * size
     return np.stack([np.bincount(places, np.repeat(x, width), n).reshape(-1, size) for x in (w * (p - label), w * p * (1 - p), np.ones(len(own)))])
 
 
@@ -227,9 +231,9 @@ def fit_boosted(rows: DataFrame, learners: Sequence[Boosting]) -> tuple[dict[tup
         for model in active.values():
             model.begin()
         for level in range(max(model.settings.depth for model in active.values())):
-            growing = {key: model for key, model in active.items() if level < model.settings.depth and (level == 0 or (model.feature[2 ** (level - 1) - 1 : 2 ** level - 1] >= 0).any())}
+            growing = {key: model for key, model in active.items() if level < model.settings.depth and len(model.open)}
             for key, sums in _level(blocks, growing, tree, level).items():
-                growing[key].grow(level, sums)
+                growing[key].grow(sums)
         for model in active.values():
             model.finish()
         blocks = _advance(blocks, active, keep=tree % KEEP_ROUNDS == KEEP_ROUNDS - 1)
@@ -239,9 +243,11 @@ def fit_boosted(rows: DataFrame, learners: Sequence[Boosting]) -> tuple[dict[tup
 
 
 def _level(blocks: RDD, growing: dict, tree: int, level: int) -> dict[tuple[int, int], np.ndarray]:
+    if not growing:
+        return {}
     given: dict[int, list] = {}
     for (k, m), x in growing.items():
-        given.setdefault(k, []).append((m, x.settings, x.positive_weight, tree, int(x.starts[-1]), x.feature, x.cell, level))
+        given.setdefault(k, []).append((m, x.settings, x.positive_weight, tree, int(x.starts[-1]), x.feature, x.cell, x.open, level))
 
     def partial(own: Iterator[_Block]) -> Iterator[dict]:
         found: dict = {}

@@ -216,11 +216,12 @@ class _PrepParams(Params):
     featuresCol = Param(Params._dummy(), "featuresCol", "output vector column", TypeConverters.toString)
     engineer = Param(Params._dummy(), "engineer", "add the four derived training features", TypeConverters.toBoolean)
     excludeFeatures = Param(Params._dummy(), "excludeFeatures", "feature names left out", TypeConverters.toListString)
+    select = Param(Params._dummy(), "select", "leave out near-constant features and those unrelated to the label", TypeConverters.toBoolean)
 
     def __init__(self):
         super().__init__()
         self._setDefault(numericCols=list(NUMERIC_FEATURES), categoricalCols=list(CATEGORICAL),
-                         featuresCol="features", engineer=False, excludeFeatures=[])
+                         featuresCol="features", engineer=False, excludeFeatures=[], select=False)
 
 
 class ChurnPreparation(Estimator, _PrepParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -235,7 +236,7 @@ class ChurnPreparation(Estimator, _PrepParams, DefaultParamsReadable, DefaultPar
 
     @keyword_only
     def __init__(self, *, numericCols=None, categoricalCols=None, featuresCol="features", engineer=False,
-                 excludeFeatures=None):
+                 excludeFeatures=None, select=False):
         super().__init__()
         kwargs = {k: v for k, v in self._input_kwargs.items() if v is not None}
         self._set(**kwargs)
@@ -250,6 +251,10 @@ class ChurnPreparation(Estimator, _PrepParams, DefaultParamsReadable, DefaultPar
             engineer=self.getOrDefault(self.engineer), excludeFeatures=self.getOrDefault(self.excludeFeatures),
             state=json.dumps({"modes": modes, "means": means, "levels": levels}),
         )
+        if self.getOrDefault(self.select):
+            from lapsekit.operators.selection import dropped_features
+
+            model.set(model.excludeFeatures, [*model.getOrDefault(model.excludeFeatures), *dropped_features(dataset, model)])
         return model
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapsekit.functions.labels import churn_label
 from lapsekit.functions.stats import safe_corr
 from lapsekit.operators.prepare import ChurnPreparationModel
-from lapsekit.operators.small import small_table
+from lapsekit.operators.small import collect_bounded, small_table
 from lapsekit.sources.schemas import LABEL
 
 
@@ -45,6 +45,12 @@ def select_features(stats: DataFrame, var_threshold: float = 1e-4, corr_threshol
     return stats.select("feature", "variance", "correlation", (~(low_var | low_corr)).alias("kept"))
 
 
+def dropped_features(customers: DataFrame, model: ChurnPreparationModel) -> list[str]:
+    """Names of the prepared features that ``select_features`` doesn't keep."""
+    stats = select_features(feature_statistics(prepared_long(customers, model)))
+    return sorted(r["feature"] for r in collect_bounded(stats.where(~F.col("kept")), 100_000, "dropped features"))
+
+
 def top_importances(names: list[str], importances: list[float], spark, k: int = 15) -> DataFrame:
     """Rank features by importance (ties by name) and keep the top ``k``."""
     rows = [(n, float(v)) for n, v in zip(names, importances)]

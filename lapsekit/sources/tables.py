@@ -101,6 +101,11 @@ def customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_customers(read_table(spark, tables_dir, "card_customers"))
 
 
+def newer_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean table of a later export of the same customers."""
+    return distinct_customers(read_table(spark, tables_dir, "newer_customers"))
+
+
 def raw_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "card_customers")
 
@@ -112,6 +117,7 @@ __all__ = [
     "customers",
     "distinct_customers",
     "nan_to_null",
+    "newer_customers",
     "raw_customers",
     "read_csv_checked",
     "read_parquet_checked",
