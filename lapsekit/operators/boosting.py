@@ -78,7 +78,7 @@ class _Growing:
     def grow(self, sums: np.ndarray) -> None:
         """Split the open nodes, given the gradients, second derivatives and rows of each one's bins."""
         s = self.settings
-        running = np.cumsum(sums, axis=2)
+        running = np.cumsum(sums, axis=2, dtype=np.float64)
         before = np.concatenate([np.zeros((*running.shape[:2], 1)), running], axis=2)[:, :, self.starts[:-1]]
         left = running - before[:, :, self.feature_of]
         whole = running[:, :, self.starts[1] - 1][:, :, None]
@@ -193,7 +193,7 @@ def _edges(rows: DataFrame) -> dict[int, list[np.ndarray]]:
     """Quantiles of each training set's features, from its training rows alone."""
     steps = [k / BINS for k in range(BINS)]
     values = rows.where("train").select("set", F.posexplode("features").alias("feature", "value"))
-    found = values.groupBy("set", "feature").agg(F.percentile_approx("value", steps, 10_000).alias("cuts")).collect()
+    found = values.groupBy("set", "feature").agg(F.percentile_approx("value", steps, 1000).alias("cuts")).collect()
     edges: dict[int, list] = {}
     for row in sorted(found, key=lambda r: (r["set"], r["feature"])):
         edges.setdefault(row["set"], []).append(np.unique(row["cuts"]))
@@ -255,10 +255,10 @@ def _level(blocks: RDD, growing: dict, tree: int, level: int) -> dict[tuple[int,
             for m, *rest in given.get(block.set, []):
                 sums = _sums(block, m, *rest)
                 found[block.set, m] = found[block.set, m] + sums if (block.set, m) in found else sums
-        yield found
+        yield {key: sums.astype(np.float32) for key, sums in found.items()}  # half as much to send
 
     def add(a: dict, b: dict) -> dict:
-        return {key: a[key] + b[key] if key in a and key in b else a.get(key, b.get(key)) for key in a.keys() | b.keys()}
+        return {key: np.add(a[key], b[key], dtype=np.float64) if key in a and key in b else a.get(key, b.get(key)) for key in a.keys() | b.keys()}
 
     return blocks.mapPartitions(partial).treeReduce(add)
 

@@ -104,7 +104,7 @@ def _classifier(kind: str, p: dict, seed: int, sum_weight: float | None, out: di
         return RandomForestClassifier(numTrees=int(p.get("numTrees", 20)), maxDepth=int(p.get("maxDepth", 5)),
                                       minInstancesPerNode=math.ceil(split / 2),
                                       featureSubsetStrategy=p.get("featureSubsetStrategy", "auto"),
-                                      seed=seed, **out)
+                                      cacheNodeIds=True, seed=seed, **out)
     if kind in ("boosted", "leafcapped", "advice", "plain_boosted"):
         depth = int(p.get("maxDepth", 5))
         if "num_leaves" in p:
