@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -13,7 +14,7 @@ from lapsekit.llm.components import connected_components
 from lapsekit.llm.decontaminate import best_match, find_leaks
 from lapsekit.llm.license_rules import scan_licenses
 from lapsekit.llm.packing import pack_documents
-from lapsekit.llm.similarity_join import near_duplicates
+from lapsekit.llm.similarity_join import _ask, near_duplicates
 from lapsekit.llm.token_counts import count_tokens
 from lapsekit.llm.toxicity import score_toxicity, tag, tag_long
 
@@ -57,6 +58,13 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates(_frame(spark, texts).limit(0)).count() == 0
 
 
+def test_unlike_documents_move_few_bytes_between_many_tasks():
+    rng = random.Random(3)
+    texts = [" ".join(str(rng.random()) for _ in range(300)) for _ in range(500)]
+    rows = pa.record_batch([pa.array(texts)], ["text"])
+    assert sum(batch.nbytes for batch in _ask(500, 75)(iter([rows]))) < 8 * 296 * len(texts)
+
+
 def test_components_of_chains(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 99), (7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
