@@ -4,6 +4,7 @@ Rows are cut into bins once and stay in memory as blocks, one set of rows after
 Spark job then adds one level to the current tree of every model: tasks sum gradients per
 node and bin, and the driver picks the splits from these sums, whose size depends on the
 number of models and bins but not on that of rows.  Thirty models cost about as many jobs as one.
+Only the first and the latest state of the blocks stay in memory, whatever the number of trees.
 """
 
 from __future__ import annotations
@@ -25,12 +26,10 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsekit.session import checkpoint_root
-
 BINS = 64  # quantiles of a feature that can split it
 ROWS_PER_PARTITION = 100_000
 LEAST_PARTITIONS = 4
-KEEP_ROUNDS = 25  # rounds between two checkpoints
+RESTART_ROUNDS = 25  # rounds after which log-odds are summed anew from all trees, which keeps lineages short
 
 
 @dataclass(frozen=True)
@@ -179,7 +178,7 @@ def _blocks(edges: dict[int, list[np.ndarray]], bases: dict[int, np.ndarray]) ->
             for k in np.unique(sets).tolist():
                 own, start = sets == k, 0
                 values = batch.column("features").filter(pa.array(own)).flatten().to_numpy().reshape(own.sum(), -1)
-                cells = np.zeros(values.shape, np.int32)
+                cells = np.zeros(values.shape, np.min_scalar_type(sum(len(cuts) + 1 for cuts in edges[k])))
                 for f, cuts in enumerate(edges[k]):
                     cells[:, f] = start + np.searchsorted(cuts, values[:, f])
                     start += len(cuts) + 1
@@ -209,7 +208,6 @@ def fit_boosted(rows: DataFrame, learners: Sequence[Boosting]) -> tuple[dict[tup
     of the rows that weren't for training.
     """
     spark = rows.sparkSession
-    checkpoint_root(spark)
     rows = rows.select(F.col("set").cast("int").alias("set"), F.col("row").cast("long").alias("row"), "features",
                        F.col("label").cast("double").alias("label"), "train").persist(StorageLevel.MEMORY_AND_DISK)
     counts = {r["set"]: r for r in rows.groupBy("set").agg(
@@ -223,9 +221,10 @@ def fit_boosted(rows: DataFrame, learners: Sequence[Boosting]) -> tuple[dict[tup
             models[k, m] = _Growing(settings, edges[k], weight, 0.0)
     parts = max(LEAST_PARTITIONS, sum(c["rows"] for c in counts.values()) // ROWS_PER_PARTITION)
     packed = rows.repartition(parts, "row").sortWithinPartitions("set", "row").mapInArrow(_blocks(edges, bases), "block binary")
-    blocks = packed.rdd.map(lambda r: pickle.loads(r["block"])).persist(StorageLevel.MEMORY_AND_DISK)
-    blocks.count()
+    first = packed.rdd.map(lambda r: pickle.loads(r["block"])).persist(StorageLevel.MEMORY_AND_DISK)
+    first.count()
     rows.unpersist()
+    blocks = before = first
     for tree in range(max(s.rounds for s in learners)):
         active = {key: model for key, model in models.items() if tree < model.settings.rounds}
         for model in active.values():
@@ -234,9 +233,16 @@ def fit_boosted(rows: DataFrame, learners: Sequence[Boosting]) -> tuple[dict[tup
             growing = {key: model for key, model in active.items() if level < model.settings.depth and len(model.open)}
             for key, sums in _level(blocks, growing, tree, level).items():
                 growing[key].grow(sums)
+            if before not in (first, blocks):  # the level has read the new state, so the last one is of no more use
+                before.unpersist()
+                before = blocks
         for model in active.values():
             model.finish()
-        blocks = _advance(blocks, active, keep=tree % KEEP_ROUNDS == KEEP_ROUNDS - 1)
+        before = blocks
+        if tree % RESTART_ROUNDS == RESTART_ROUNDS - 1:
+            blocks = _advance(first, {key: (model, model.trees) for key, model in models.items()})
+        else:
+            blocks = _advance(blocks, {key: (model, model.trees[-1:]) for key, model in active.items()})
     scores = blocks.flatMap(_scores)
     held = spark.createDataFrame(scores, "set int, row long, learner int, probability double")
     return {key: model.model() for key, model in models.items()}, held
@@ -263,23 +269,19 @@ def _level(blocks: RDD, growing: dict, tree: int, level: int) -> dict[tuple[int,
     return blocks.mapPartitions(partial).treeReduce(add)
 
 
-def _advance(blocks: RDD, active: dict, keep: bool) -> RDD:
-    """Add the new trees to every row's log-odds."""
+def _advance(blocks: RDD, grown: dict) -> RDD:
+    """Add trees to every row's log-odds."""
     given: dict[int, list] = {}
-    for (k, m), x in active.items():
-        given.setdefault(k, []).append((m, x.settings.depth, *x.trees[-1]))
+    for (k, m), (x, trees) in grown.items():
+        given.setdefault(k, []).append((m, x.settings.depth, trees))
 
     def add(block: _Block) -> _Block:
-        for m, depth, feature, cell, value in given.get(block.set, []):
-            block.margins[m] += value[_nodes(feature, cell, block.cells, depth)]
+        for m, depth, trees in given.get(block.set, []):
+            for feature, cell, value in trees:
+                block.margins[m] += value[_nodes(feature, cell, block.cells, depth)]
         return block
 
-    after = blocks.map(add).persist(StorageLevel.MEMORY_AND_DISK)
-    if keep:
-        after.checkpoint()
-        after.count()
-        blocks.unpersist()
-    return after
+    return blocks.map(add).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _scores(block: _Block) -> Iterator[tuple]:
