@@ -56,6 +56,13 @@ def test_the_first_split_is_the_best_of_all(spark):
     assert model["value"][0][1] < 0 < model["value"][0][2]
 
 
+def test_rows_stay_in_memory_in_few_states_only(spark, labelled):
+    persisted = spark.sparkContext._jsc.getPersistentRDDs
+    known = set(persisted())
+    fit_boosted(_rows(labelled, [0]), [Boosting(rounds=8, depth=2)])
+    assert len(set(persisted()) - known) <= 3
+
+
 @pytest.mark.parametrize("strategy", ["stacking", "leafcapped"])
 def test_cross_validated_scores_rank_churned_customers_higher(labelled, strategy):
     folds = stratified_kfold(labelled.select("CLIENTNUM", "label"), 3, label="label")
