@@ -14,7 +14,7 @@ from lapsekit.llm.components import connected_components
 from lapsekit.llm.decontaminate import best_match, find_leaks
 from lapsekit.llm.license_rules import scan_licenses
 from lapsekit.llm.packing import pack_documents
-from lapsekit.llm.similarity_join import _ask, near_duplicates
+from lapsekit.llm.similarity_join import CROWD, _ask, _meetings, near_duplicates
 from lapsekit.llm.token_counts import count_tokens
 from lapsekit.llm.toxicity import score_toxicity, tag, tag_long
 
@@ -65,6 +65,14 @@ def test_unlike_documents_move_few_bytes_between_many_tasks():
     assert sum(batch.nbytes for batch in _ask(500, 75)(iter([rows]))) < 8 * 296 * len(texts)
 
 
+def test_a_short_common_passage_makes_no_family(spark):
+    """Sets 1 to 3 each share one shingle with the next, 4 and 5 share three, and 10 up are a crowd with one."""
+    shared = [(1, 50), (2, 50), (2, 51), (3, 51), *((k, n) for k in (4, 5) for n in (60, 61, 62)), *((k, 70) for k in range(10, 11 + CROWD))]
+    prefixes = spark.createDataFrame([(*x, 3) for x in shared], "set_id long, shingle long, common long")
+    found = {(r.a, r.b) for r in _meetings(prefixes).where("a <> b").collect()}
+    assert found == {(5, 4), *((k, 10) for k in range(11, 11 + CROWD))}
+
+
 def test_components_of_chains(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 99), (7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
