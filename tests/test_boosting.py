@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lapsekit.functions.features import TRAINING_FEATURES
 from lapsekit.functions.labels import churn_label
 from lapsekit.operators import ensembles as E
-from lapsekit.operators import tuning
+from lapsekit.operators import boosting, tuning
 from lapsekit.operators.boosting import Boosting, fit_boosted
 from lapsekit.operators.split import stratified_kfold
 from lapsekit.plans import training
@@ -100,3 +100,16 @@ def test_tuning_needs_no_parameters_to_start_from(labelled, monkeypatch):
     monkeypatch.setattr(tuning, "SPACES", small)
     found = tuning.tuned_base_params(labelled, "random", n_trials=1)
     assert set(found) == {"forest", "boosted", "leafcapped"} and all(p["maxDepth"] in (2, 3) for p in found.values())
+
+
+def test_the_driver_gets_splits_and_no_sums(spark, labelled, monkeypatch):
+    """Sets that one partition holds need no shuffle; those dealt over several give the same trees."""
+    learner, trees = [Boosting(rounds=3, depth=3)], []
+    found, level = [], boosting._level
+    monkeypatch.setattr(boosting, "_level", lambda *given: found.append(level(*given)) or found[-1])
+    for alone in (500_000, 500):
+        monkeypatch.setattr(boosting, "ROWS_ALONE", alone)
+        trees.append(fit_boosted(_rows(labelled, [0, 1]), learner)[0])
+    assert max(part.size for splits in found for _, best in splits for part in best) <= 3 * 2**2
+    assert trees[0][1, 0]["feature"] == trees[1][1, 0]["feature"]
+    assert np.allclose(trees[0][1, 0]["value"], trees[1][1, 0]["value"], atol=1e-5)
