@@ -113,3 +113,24 @@ def test_the_driver_gets_splits_and_no_sums(spark, labelled, monkeypatch):
     assert max(part.size for splits in found for _, best in splits for part in best) <= 3 * 2**2
     assert trees[0][1, 0]["feature"] == trees[1][1, 0]["feature"]
     assert np.allclose(trees[0][1, 0]["value"], trees[1][1, 0]["value"], atol=1e-5)
+
+
+def test_each_level_adds_up_half_of_the_rows_at_most(monkeypatch):
+    """Made-up rows: of two siblings only the one with fewer rows is added up, and the other's sums follow from their parent."""
+    draw, added = np.random.default_rng(1), []
+    cells = np.asfortranarray(np.stack([draw.integers(0, 40, 5000), draw.integers(40, 80, 5000)], 1).astype(np.uint16))
+    label = (cells[:, 0] + draw.integers(0, 30, 5000) > cells[:, 1] - 30).astype(float)
+    sums = boosting._Columns.sums
+    monkeypatch.setattr(boosting._Columns, "sums", lambda self, node, own, *rest: added.append(len(own)) or sums(self, node, own, *rest))
+    model = boosting._Growing(Boosting(rounds=1, depth=4, least_rows=5), [np.arange(39.0), np.arange(39.0)], 1.0, 0.0)
+    boosting._grow_here(model, 0, cells, np.arange(5000), label)
+    columns = len(boosting._columns(cells, model.starts))
+    assert added[:columns] == [5000] * columns and len(added) == 4 * columns and max(added[columns:]) <= 2500
+    feature, cell, value = model.trees[0]
+    block = boosting._Block(0, np.arange(5000), cells, label, np.ones(5000, bool), np.zeros((1, 5000)), boosting._columns(cells, model.starts))
+    whole = boosting._Growing(model.settings, model.edges, 1.0, 0.0)
+    whole.begin()
+    for level in range(4):
+        task = boosting._task(0, whole, 0, level)
+        whole.grow(*task.best(task.sums(block).astype(np.float32)))
+    assert np.array_equal(whole.feature, feature) and np.array_equal(whole.cell, cell) and np.allclose(whole.value, value)
