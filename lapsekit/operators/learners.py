@@ -189,16 +189,23 @@ def weight_expr(kind: str, counts: dict[int, int]):
 
 
 ROWS_PER_PARTITION = 100_000
+PARTITIONS = 24  # as many as small partitions go; larger sets have up to MOST_ROWS in each
+MOST_ROWS = 1_000_000
+
+
+def partitions(rows: int) -> int:
+    """Partitions of a training set.  MLlib runs two stages for each level of each boosted tree, and every task reports to the driver."""
+    return max(1, min(math.ceil(rows / ROWS_PER_PARTITION), PARTITIONS), math.ceil(rows / MOST_ROWS))
 
 
 def placed(train: DataFrame, rows: int) -> DataFrame:
-    """Training rows in a fixed order, ROWS_PER_PARTITION or so in each partition.
+    """Training rows in a fixed order, dealt over as many partitions as their number asks for.
 
     Trees sample rows by their place in a partition.  Here a row's place follows from its
     values, so the same rows and seed give the same model, however the input was partitioned.
     """
     place = F.xxhash64(*sorted(train.columns))
-    return train.repartition(max(1, math.ceil(rows / ROWS_PER_PARTITION)), place).sortWithinPartitions(place)
+    return train.repartition(partitions(rows), place).sortWithinPartitions(place)
 
 
 def boosting(kind: str, params: dict | None = None, seed: int = SEED) -> Boosting:

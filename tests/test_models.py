@@ -94,3 +94,10 @@ def test_request_stream_equals_batch_and_survives_restart(spark, labelled):
     assert sorted(map(tuple, SR.read_scored(spark, f"{root}/scored").collect())) == streamed
     quarantined = spark.read.parquet(f"{root}/quarantine")
     assert quarantined.where(F.col("reason").isNull()).count() == 0
+
+
+def test_large_training_sets_have_few_partitions(spark):
+    """Every task of every level of a boosted tree reports to the driver, so tasks don't multiply with the rows."""
+    assert [L.partitions(rows) for rows in (0, 100_000, 1_000_001, 4_000_000, 24_000_000, 60_000_000)] == [1, 1, 11, 24, 24, 60]
+    frame = spark.range(1000).withColumn("x", F.col("id") % 7)
+    assert L.placed(frame, 20_000_000).rdd.getNumPartitions() == 24
